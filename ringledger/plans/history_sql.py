@@ -415,3 +415,11 @@ FROM last_ l LEFT JOIN wts w ON w.entity_id IS NOT DISTINCT FROM l.entity_id"""
 
 
 ENTITY_STATE_SNAPSHOT_SQL = _snapshot_sql(None)
+
+VALIDATE_RAW_BOUTS_SQL = f"""SELECT seq, bout_url,
+  CASE WHEN {_trim('fighter_1')} IS NULL OR {_trim('fighter_2')} IS NULL THEN 'missing_name'
+       WHEN {event_date_sql('event_date')} IS NULL THEN 'bad_event_date'
+       WHEN {event_date_sql('event_date')} > DATE '2026-07-01' THEN 'future_event' END AS reason
+FROM raw_bouts
+WHERE {_trim('fighter_1')} IS NULL OR {_trim('fighter_2')} IS NULL OR {event_date_sql('event_date')} IS NULL
+   OR {event_date_sql('event_date')} > DATE '2026-07-01'"""
