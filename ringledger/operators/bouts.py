@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger import spec
 from ringledger.functions import (
-    clean_text, parse_clock, parse_event_date, parse_pair, parse_whole,
+    clean_text, parse_clock, parse_event_date, parse_whole,
     round_half_up,
 )
 from ringledger.operators.profiles import profile_lookups
@@ -63,20 +63,32 @@ def attach_profiles(bouts: DataFrame, profiles: DataFrame, date_col: str = "even
                            "reach", "stance").unionByName(
         by_name.select(F.concat(F.lit("n|"), "name_key").alias("_pkey"), "dob", "height",
                        "reach", "stance"))
-    out = bouts
+    keyed = bouts.select(
+        "*", *[_lookup_key(F.col(f"fighter_{n}_url"), F.col(f"fighter_{n}")).alias(f"_k{n}")
+               for n in (1, 2)])
+    sides = [lookup.select(
+        F.col("_pkey").alias(f"_k{n}"),
+        F.struct(*[F.col(c).alias(c) for c in ("dob", "height", "reach", "stance")]).alias(f"_p{n}"))
+        for n in (1, 2)]
+    joined = keyed.join(sides[0], "_k1", "left").join(sides[1], "_k2", "left")
+    extra = []
     for n in (1, 2):
-        side = lookup.select(
-            F.col("_pkey").alias(f"_k{n}"),
-            F.col("dob").alias(f"fighter{n}_dob"),
-            F.col("height").alias(f"fighter{n}_height"),
-            F.col("reach").alias(f"fighter{n}_reach"),
-            F.col("stance").alias(f"fighter{n}_stance"))
-        out = (out.withColumn(f"_k{n}", _lookup_key(F.col(f"fighter_{n}_url"), F.col(f"fighter_{n}")))
-               .join(side, f"_k{n}", "left").drop(f"_k{n}")
-               .withColumn(f"fighter{n}_age", age_in_years(F.col(f"fighter{n}_dob"), F.col(date_col))))
+        p = F.col(f"_p{n}")
+        extra += [p["dob"].alias(f"fighter{n}_dob"), p["height"].alias(f"fighter{n}_height"),
+                  p["reach"].alias(f"fighter{n}_reach"), p["stance"].alias(f"fighter{n}_stance"),
+                  age_in_years(p["dob"], F.col(date_col)).alias(f"fighter{n}_age")]
+    out = joined.select(*bouts.columns, *extra)
     return out
 
 
+def _pair_part(pattern: str, group: int):
+    """Group ``group`` of the first match as an int; 0 when there is none."""
+    def part(x: Column) -> Column:
+        return F.coalesce(
+            F.regexp_extract(F.coalesce(x, F.lit("")), pattern, group).try_cast("int"), F.lit(0))
+    return part
+
+
 def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     """Typed bout rows: one per raw row, exact copies kept.
 
@@ -90,11 +102,12 @@ def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     extra = [c for c in ("row_key", "ingested_at") if c in raw.columns]
     # Layer 1: every text field trimmed and every pattern extracted once.
+    pattern = r"([0-9]+) of ([0-9]+)"
     pair_cols = []
     for n in (1, 2):
-        for raw_name, _, _ in spec.ATTEMPT_PAIRS:
-            landed, attempted = parse_pair(F.col(f"fighter{n}_{raw_name}"))
-            pair_cols += [landed.alias(f"_l{n}_{raw_name}"), attempted.alias(f"_a{n}_{raw_name}")]
+        texts_n = F.array(*[F.col(f"fighter{n}_{r}") for r, _, _ in spec.ATTEMPT_PAIRS])
+        for g, tag in ((1, "landed"), (2, "attempted")):
+            pair_cols.append(F.transform(texts_n, _pair_part(pattern, g)).alias(f"fighter{n}_{tag}"))
     texts = raw.select(
         "seq", *extra,
         *[clean_text(c).alias(c) for c in (
@@ -117,15 +130,12 @@ def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     parts = F.split(method, " ", 2)
     per_side = []
     for n in (1, 2):
-        ls = [F.col(f"_l{n}_{r}") for r, _, _ in spec.ATTEMPT_PAIRS]
-        ats = [F.col(f"_a{n}_{r}") for r, _, _ in spec.ATTEMPT_PAIRS]
         per_side += [
             F.col(f"fighter{n}_kd"), F.col(f"fighter{n}_sub_att"), F.col(f"fighter{n}_rev"),
-            F.col(f"fighter{n}_ctrl_seconds"),
-            F.array(*ls).alias(f"fighter{n}_landed"),
-            F.array(*ats).alias(f"fighter{n}_attempted"),
-            F.array(*[F.when(a > 0, round_half_up(l.cast("double") / a.cast("double"), 4))
-                      for l, a in zip(ls, ats)]).alias(f"fighter{n}_pct"),
+            F.col(f"fighter{n}_ctrl_seconds"), F.col(f"fighter{n}_landed"),
+            F.col(f"fighter{n}_attempted"),
+            F.zip_with(f"fighter{n}_landed", f"fighter{n}_attempted", lambda l, a: F.when(
+                a > 0, round_half_up(l.cast("double") / a.cast("double"), 4))).alias(f"fighter{n}_pct"),
         ]
     typed = texts.select(
         "seq", *extra, "bout_url", "event_url", "event_name", "event_date", "event_location",
