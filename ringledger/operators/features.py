@@ -92,6 +92,11 @@ def feature_table(hist: DataFrame) -> DataFrame:
 
 
 def entity_snapshot(hist: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Each entity's state after its latest counted row (the snapshot columns)."""
+    return entity_state(hist, as_of).select(*SNAPSHOT_COLUMNS)
+
+
+def entity_state(hist: DataFrame, as_of: str | None = None) -> DataFrame:
     """Each entity's state after its latest counted row.
 
     The state at a row is its going-in history plus the row itself; the
@@ -116,6 +121,7 @@ def entity_snapshot(hist: DataFrame, as_of: str | None = None) -> DataFrame:
         + (win & F.coalesce(ft.isin(*spec.KO_FINISHES), F.lit(False))).cast("int"),
         "sub_wins": F.col("sub_wins") + (win & F.coalesce(ft == "SUB", F.lit(False))).cast("int"),
         "total_fight_minutes": total_fight_minutes(F.col("prior_seconds") + F.col("exposure_seconds")),
+        "sum_seconds": F.col("prior_seconds") + F.col("exposure_seconds"),
     }
     for m in spec.MEASURES:
         after[f"sum_{m}"] = F.col(f"prior_{m}") + F.col(m)
@@ -135,4 +141,4 @@ def entity_snapshot(hist: DataFrame, as_of: str | None = None) -> DataFrame:
     return out.select(*[
         F.col(c).cast("int").alias(c) if c in int_cols
         else F.col(c).cast("long").alias(c) if c.startswith("sum_")
-        else F.col(c) for c in SNAPSHOT_COLUMNS])
+        else F.col(c) for c in SNAPSHOT_COLUMNS + ["sum_seconds"]])

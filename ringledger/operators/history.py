@@ -179,21 +179,39 @@ def infer_catchweights(long: DataFrame, max_passes: int = 50) -> DataFrame:
     Resolved values join both histories and can enable later resolutions;
     dependencies point only backward in time, so recomputing every bout
     from the previous pass until nothing changes reaches the unique
-    sequential answer.  Each pass runs on a narrow projection and is
-    checkpointed; exceeding ``max_passes`` is an error.
+    sequential answer.
+
+    Only the catch bouts change between passes, so one pass over the full
+    history gives each catch row its counts of standard weights (and the
+    history position of each weight's first appearance); the passes then
+    run over the catch rows alone, adding what earlier inferred catch rows
+    of the same entity contribute.  Exceeding ``max_passes`` is an error.
 
     Returns one row per such bout row: seq, bout_url, row_key, inferred_lbs.
     """
     narrow = long.select("row_key", "seq", "bout_url", "side", "entity_id", "event_date",
                          "weight_lbs", "is_catch")
-    narrow = cut_lineage(narrow)
+    base = _run(narrow, RunningSpec(
+        sums={f"_bc_{w}": F.coalesce(F.col("weight_lbs") == w, F.lit(False)).cast("int") for w in WEIGHTS},
+        first_rank={f"_bf_{w}": F.coalesce(F.col("weight_lbs") == w, F.lit(False)) for w in WEIGHTS}))
     needs = F.col("weight_lbs").isNull() & F.col("is_catch")
+    catch = cut_lineage(base.where(needs))
     current = None
     for _ in range(max_passes):
-        with_w = effective_weight(narrow, current)
-        hist = _run(with_w, _weight_spec(F.col("eff_weight")))
-        modal = hist.where(needs).select("row_key", "seq", "bout_url", "side",
-                                         _modal_from_counts().alias("modal"))
+        if current is None:
+            rows = catch.withColumn("eff", F.lit(None).cast("int"))
+        else:
+            rows = catch.join(current.select("row_key", F.col("inferred_lbs").alias("eff")), "row_key", "left")
+        contrib = running_before(
+            rows, "entity_id", "event_date", "seq", "row_key",
+            RunningSpec(sums={f"_cc_{w}": F.coalesce(F.col("eff") == w, F.lit(False)).cast("int") for w in WEIGHTS},
+                        mins={f"_cf_{w}": F.when(F.col("eff") == w, F.col("history_rank")) for w in WEIGHTS}),
+            rank_name="_catch_rank")
+        totals = contrib.select(
+            "row_key", "seq", "bout_url", "side",
+            *[(F.col(f"_bc_{w}") + F.col(f"_cc_{w}")).alias(f"_wc_{w}") for w in WEIGHTS],
+            *[F.least(F.col(f"_bf_{w}"), F.col(f"_cf_{w}")).alias(f"_wf_{w}") for w in WEIGHTS])
+        modal = totals.select("row_key", "seq", "bout_url", "side", _modal_from_counts().alias("modal"))
         nxt = modal.groupBy("row_key").agg(
             F.first("seq").alias("seq"), F.first("bout_url").alias("bout_url"),
             F.max(F.when(F.col("side") == 1, F.col("modal"))).alias("m1"),

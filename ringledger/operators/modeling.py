@@ -204,13 +204,13 @@ def mutual_information(model_rows: DataFrame, names: list[str], bins: int = 16)
     edges = long.groupBy("j").agg(F.percentile_approx("v", probs, 1000).alias("edges"))
     binned = long.join(F.broadcast(edges), "j").select(
         "j", "label", F.size(F.filter("edges", lambda e: e < F.col("v"))).alias("b"))
-    joint = binned.groupBy("j", "b", "label").agg(F.count(F.lit(1)).alias("n"))
-    tot = joint.groupBy("j").agg(F.sum("n").alias("N"))
-    pb = joint.groupBy("j", "b").agg(F.sum("n").alias("nb"))
-    py = joint.groupBy("j", "label").agg(F.sum("n").alias("ny"))
+    joint = binned.groupBy("j", "b", "label").agg(F.count(F.lit(1)).alias("n_joint"))
+    tot = joint.groupBy("j").agg(F.sum("n_joint").alias("n_total"))
+    pb = joint.groupBy("j", "b").agg(F.sum("n_joint").alias("n_bin"))
+    py = joint.groupBy("j", "label").agg(F.sum("n_joint").alias("n_label"))
+    nj, nt = F.col("n_joint"), F.col("n_total")
     mi = (joint.join(tot, "j").join(pb, ["j", "b"]).join(py, ["j", "label"])
-          .select("j", (F.col("n") / F.col("N") * F.log((F.col("n") * F.col("N")) / (F.col("nb") * F.col("ny"))))
-                  .alias("t"))
+          .select("j", (nj / nt * F.log((nj * nt) / (F.col("n_bin") * F.col("n_label")))).alias("t"))
           .groupBy("j").agg(F.sum("t").alias("mutual_information")))
     spark = model_rows.sparkSession
     name_df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "j int, model_input string")

@@ -51,11 +51,14 @@ class RunningSpec:
     earlier row meeting it (null when none).
     ``first_rank``: name -> condition; the position of the earliest earlier
     row meeting it (null when none).
+    ``mins``: name -> numeric column; its smallest value over earlier rows
+    (nulls ignored; null when none).
     """
 
     sums: dict[str, Column] = field(default_factory=dict)
     last_rank: dict[str, Column] = field(default_factory=dict)
     first_rank: dict[str, Column] = field(default_factory=dict)
+    mins: dict[str, Column] = field(default_factory=dict)
 
 
 def running_before(df: DataFrame, entity: str, date: str, seq: str, tiebreak: str,
@@ -71,6 +74,7 @@ def running_before(df: DataFrame, entity: str, date: str, seq: str, tiebreak: st
         *[c.cast("long").alias(f"_v_{k}") for k, c in rs.sums.items()],
         *[c.alias(f"_c_{k}") for k, c in rs.last_rank.items()],
         *[c.alias(f"_d_{k}") for k, c in rs.first_rank.items()],
+        *[c.alias(f"_u_{k}") for k, c in rs.mins.items()],
     )
     inner = Window.partitionBy(ek, "_chunk").orderBy(seq, tiebreak)
     before = inner.rowsBetween(Window.unboundedPreceding, -1)
@@ -86,6 +90,7 @@ def running_before(df: DataFrame, entity: str, date: str, seq: str, tiebreak: st
           for k in rs.last_rank],
         *[F.min(F.when(F.col(f"_d_{k}"), F.col("_lrn"))).over(before).alias(f"_ln_{k}")
           for k in rs.first_rank],
+        *[F.min(f"_u_{k}").over(before).alias(f"_lu_{k}") for k in rs.mins],
     )
 
     chunks = local.groupBy(ek, "_chunk").agg(
@@ -93,15 +98,17 @@ def running_before(df: DataFrame, entity: str, date: str, seq: str, tiebreak: st
         *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in rs.sums],
         *[F.max(F.when(F.col(f"_c_{k}"), F.col("_lrn"))).alias(f"_tm_{k}") for k in rs.last_rank],
         *[F.min(F.when(F.col(f"_d_{k}"), F.col("_lrn"))).alias(f"_tn_{k}") for k in rs.first_rank],
+        *[F.min(f"_u_{k}").alias(f"_tu_{k}") for k in rs.mins],
     )
     outer = Window.partitionBy(ek).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
         ek, "_chunk", *[f"_tm_{k}" for k in rs.last_rank], *[f"_tn_{k}" for k in rs.first_rank],
+        *[F.min(f"_tu_{k}").over(outer).alias(f"_bu_{k}") for k in rs.mins],
         F.coalesce(F.sum("_n").over(outer), F.lit(0)).alias("_bn"),
         *[F.coalesce(F.sum(f"_t_{k}").over(outer), F.lit(0)).alias(f"_bs_{k}") for k in rs.sums],
     )
     chunks = chunks.select(
-        ek, "_chunk", "_bn", *[f"_bs_{k}" for k in rs.sums],
+        ek, "_chunk", "_bn", *[f"_bs_{k}" for k in rs.sums], *[f"_bu_{k}" for k in rs.mins],
         *[F.max(F.col("_bn") + F.col(f"_tm_{k}")).over(outer).alias(f"_bm_{k}")
           for k in rs.last_rank],
         *[F.min(F.col("_bn") + F.col(f"_tn_{k}")).over(outer).alias(f"_bf_{k}")
@@ -117,5 +124,6 @@ def running_before(df: DataFrame, entity: str, date: str, seq: str, tiebreak: st
           for k in rs.last_rank],
         *[F.coalesce(F.col(f"_bf_{k}"), F.col("_bn") + F.col(f"_ln_{k}")).cast("int").alias(k)
           for k in rs.first_rank],
+        *[F.least(F.col(f"_bu_{k}"), F.col(f"_lu_{k}")).alias(k) for k in rs.mins],
     )
     return out
