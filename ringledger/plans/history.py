@@ -166,6 +166,43 @@ def entity_state_snapshot(spark: SparkSession, root: str, as_of: str | None = No
     return FT.entity_snapshot(history_frame(spark, root), as_of)
 
 
+def feature_table_from(raw: DataFrame, profile_rows: DataFrame) -> DataFrame:
+    """The feature table over given raw bout rows (with ``row_key``)."""
+    long = H.unpivot_sides(B.clean_bouts(raw, profile_rows))
+    return FT.feature_table(H.career_history(long, H.infer_catchweights(long), with_weights=True))
+
+
+def rebuild_after_late_bouts(spark: SparkSession, root: str,
+                             cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Rows of the full feature build that differ from the build stored at
+    ``cutoff``: new bouts, and bouts whose going-in values changed because
+    earlier-dated rows arrived later.  Identical rows match one to one."""
+    raw = raw_bouts(spark, root)
+    prof = profiles(spark, root)
+    stored = feature_table_from(raw.where(F.col("ingested_at") < F.to_timestamp(F.lit(cutoff))), prof)
+    full = feature_table_from(raw, prof)
+    return full.exceptAll(stored)
+
+
+def run_rebuild_after_late_bouts(spark: SparkSession, root: str, stored_path: str) -> int:
+    """Bring the stored feature table at ``stored_path`` (partitioned by
+    ``event_year``) up to date with every raw row.
+
+    Only the years that hold a changed row are rewritten (dynamic partition
+    overwrite); returns the number of changed rows.
+    """
+    full = build_feature_table(spark, root).withColumn("event_year", F.year("event_date"))
+    stored = spark.read.parquet(stored_path)
+    changed = full.drop("event_year").exceptAll(stored.drop("event_year")).cache()
+    n = changed.count()
+    if n:
+        years = changed.select(F.year("event_date").alias("event_year")).distinct()
+        full.join(years, "event_year", "left_semi").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("event_year").parquet(stored_path)
+    changed.unpersist()
+    return n
+
+
 def write_clean_tables(spark: SparkSession, root: str, out: str) -> None:
     """Write the cleaned profile table, the clean bout table and the feature
     table under ``out``, replacing earlier versions."""

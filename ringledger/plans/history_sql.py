@@ -423,3 +423,12 @@ VALIDATE_RAW_BOUTS_SQL = f"""SELECT seq, bout_url,
 FROM raw_bouts
 WHERE {_trim('fighter_1')} IS NULL OR {_trim('fighter_2')} IS NULL OR {event_date_sql('event_date')} IS NULL
    OR {event_date_sql('event_date')} > DATE '2026-07-01'"""
+
+
+def _as_of_ingest(sql: str, cutoff: str) -> str:
+    return sql.replace("FROM raw_bouts)", f"FROM raw_bouts WHERE ingested_at < TIMESTAMP '{cutoff}')", 1)
+
+
+REBUILD_AFTER_LATE_BOUTS_SQL = f"""SELECT * FROM ({BUILD_FEATURE_TABLE_SQL})
+EXCEPT ALL
+SELECT * FROM ({_as_of_ingest(BUILD_FEATURE_TABLE_SQL, '2025-01-01 00:00:00')})"""
