@@ -27,6 +27,7 @@ import re
 from itertools import product
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
     MultilayerPerceptronClassifier, RandomForestClassifier,
@@ -229,7 +230,6 @@ class FourierKernelModel(Model):
 
     def _features(self, df: DataFrame) -> DataFrame:
         from pyspark.sql.functions import pandas_udf
-        import pandas as pd
 
         W, b = self.W, self.b
         scale = math.sqrt(2.0 / W.shape[0])
