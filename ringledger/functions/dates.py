@@ -32,15 +32,20 @@ _ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 
 
 def _assemble(year: Column, month: Column, day: Column) -> Column:
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.try_to_date(iso, "yyyy-MM-dd")
+    """A date from its parts; null when impossible (February 30 and the like)."""
+    return F.try_to_date(F.concat_ws("-", year.cast("string"), month.cast("string"), day.cast("string")),
+                         "y-M-d")
 
 
 def parse_month_date(text: Column) -> Column:
-    """``<month name or abbreviation> d, yyyy`` (any case) to a date."""
-    month = F.try_element_at(_month_map(), F.lower(F.regexp_extract(text, _NAMED, 1)))
-    day = F.regexp_extract(text, _NAMED, 2).try_cast("int")
-    year = F.regexp_extract(text, _NAMED, 3).try_cast("int")
+    """``<month name or abbreviation> d, yyyy`` (any case) to a date.
+
+    One anchored pattern test; the parts are then taken by splitting.
+    """
+    parts = F.split(text, " ", 3)
+    month = F.try_element_at(_month_map(), F.lower(F.get(parts, 0)))
+    day = F.rtrim(F.get(parts, 1), F.lit(",")).try_cast("int")
+    year = F.get(parts, 2).try_cast("int")
     return F.when(text.rlike(_NAMED) & month.isNotNull(), _assemble(year, month, day))
 
 
@@ -53,11 +58,9 @@ def parse_event_date(c: Column | str) -> Column:
 def parse_birth_date(c: Column | str) -> Column:
     """Birth dates: month-name forms, then ``m/d/yyyy``; only trimmed."""
     t = clean_text(c)
-    slashed = _assemble(
-        F.regexp_extract(t, _SLASHED, 3).try_cast("int"),
-        F.regexp_extract(t, _SLASHED, 1).try_cast("int"),
-        F.regexp_extract(t, _SLASHED, 2).try_cast("int"),
-    )
+    pieces = F.split(t, "/", 3)
+    slashed = _assemble(F.get(pieces, 2).try_cast("int"), F.get(pieces, 0).try_cast("int"),
+                        F.get(pieces, 1).try_cast("int"))
     return F.coalesce(parse_month_date(t), F.when(t.rlike(_SLASHED), slashed))
 
 
@@ -65,9 +68,7 @@ def parse_schedule_date(c: Column | str) -> Column:
     """Announced dates: month-name forms, else an ISO date in the first ten characters."""
     col = F.col(c) if isinstance(c, str) else c
     head = F.substring(clean_text(col), 1, 10)
-    iso = _assemble(
-        F.regexp_extract(head, _ISO, 1).try_cast("int"),
-        F.regexp_extract(head, _ISO, 2).try_cast("int"),
-        F.regexp_extract(head, _ISO, 3).try_cast("int"),
-    )
+    pieces = F.split(head, "-", 3)
+    iso = _assemble(F.get(pieces, 0).try_cast("int"), F.get(pieces, 1).try_cast("int"),
+                    F.get(pieces, 2).try_cast("int"))
     return F.coalesce(parse_event_date(col), F.when(head.rlike(_ISO), iso))

@@ -27,20 +27,30 @@ def parse_whole(c: Column | str) -> Column:
 def parse_clock(c: Column | str) -> Column:
     """Anchored ``M:SS`` (one or two second digits) to whole seconds."""
     t = clean_text(c)
-    m = F.regexp_extract(t, r"^([0-9]+):([0-9]{1,2})$", 1)
-    s = F.regexp_extract(t, r"^([0-9]+):([0-9]{1,2})$", 2)
+    parts = F.split(t, ":", 2)
     return F.when(t.rlike(r"^[0-9]+:[0-9]{1,2}$"),
-                  m.try_cast("int") * 60 + s.try_cast("int"))
+                  F.get(parts, 0).try_cast("int") * 60 + F.get(parts, 1).try_cast("int"))
+
+
+PAIR_PATTERN = r"[0-9]+ of [0-9]+"
+
+
+def pair_parts(c: Column | str) -> Column:
+    """The first ``digits of digits`` in the text split into its two numbers
+    (as text); null when there is none.  One regex evaluation per value."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.split(F.regexp_substr(col, F.lit(PAIR_PATTERN)), " of ", 2)
+
+
+def pair_number(parts: Column, i: int) -> Column:
+    """Landed (0) or attempted (1) from :func:`pair_parts`; 0 when missing."""
+    return F.coalesce(F.get(parts, i).try_cast("int"), F.lit(0))
 
 
 def parse_pair(c: Column | str) -> tuple[Column, Column]:
     """First ``digits of digits`` in the text as (landed, attempted); else 0, 0."""
-    col = F.col(c) if isinstance(c, str) else c
-    pattern = r"([0-9]+) of ([0-9]+)"
-    has = F.coalesce(col.rlike(pattern), F.lit(False))
-    landed = F.when(has, F.regexp_extract(col, pattern, 1).try_cast("int"))
-    attempted = F.when(has, F.regexp_extract(col, pattern, 2).try_cast("int"))
-    return F.coalesce(landed, F.lit(0)), F.coalesce(attempted, F.lit(0))
+    parts = pair_parts(c)
+    return pair_number(parts, 0), pair_number(parts, 1)
 
 
 def safe_ratio(num: Column, den: Column, places: int | None = None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger import spec
 from ringledger.functions import (
-    clean_text, parse_clock, parse_event_date, parse_whole,
+    clean_text, pair_number, pair_parts, parse_clock, parse_event_date, parse_whole,
     round_half_up,
 )
 from ringledger.operators.profiles import profile_lookups
@@ -81,12 +81,10 @@ def attach_profiles(bouts: DataFrame, profiles: DataFrame, date_col: str = "even
     return out
 
 
-def _pair_part(pattern: str, group: int):
-    """Group ``group`` of the first match as an int; 0 when there is none."""
-    def part(x: Column) -> Column:
-        return F.coalesce(
-            F.regexp_extract(F.coalesce(x, F.lit("")), pattern, group).try_cast("int"), F.lit(0))
-    return part
+def _nth_number(i: int):
+    def number(parts: Column) -> Column:
+        return pair_number(parts, i)
+    return number
 
 
 def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -102,12 +100,10 @@ def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     extra = [c for c in ("row_key", "ingested_at") if c in raw.columns]
     # Layer 1: every text field trimmed and every pattern extracted once.
-    pattern = r"([0-9]+) of ([0-9]+)"
     pair_cols = []
     for n in (1, 2):
         texts_n = F.array(*[F.col(f"fighter{n}_{r}") for r, _, _ in spec.ATTEMPT_PAIRS])
-        for g, tag in ((1, "landed"), (2, "attempted")):
-            pair_cols.append(F.transform(texts_n, _pair_part(pattern, g)).alias(f"fighter{n}_{tag}"))
+        pair_cols.append(F.transform(texts_n, pair_parts).alias(f"_parts{n}"))
     texts = raw.select(
         "seq", *extra,
         *[clean_text(c).alias(c) for c in (
@@ -128,6 +124,10 @@ def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
                               F.col("_clock"))
     women = F.coalesce(wc.startswith(_WOMEN), F.lit(False))
     parts = F.split(method, " ", 2)
+    numbers = texts.select(
+        *[c for c in texts.columns if not c.startswith("_parts")],
+        *[F.transform(f"_parts{n}", _nth_number(i)).alias(f"fighter{n}_{tag}")
+          for n in (1, 2) for i, tag in ((0, "landed"), (1, "attempted"))])
     per_side = []
     for n in (1, 2):
         per_side += [
@@ -137,7 +137,7 @@ def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
             F.zip_with(f"fighter{n}_landed", f"fighter{n}_attempted", lambda l, a: F.when(
                 a > 0, round_half_up(l.cast("double") / a.cast("double"), 4))).alias(f"fighter{n}_pct"),
         ]
-    typed = texts.select(
+    typed = numbers.select(
         "seq", *extra, "bout_url", "event_url", "event_name", "event_date", "event_location",
         F.when(women, F.lit("Women")).otherwise(F.lit("Men")).alias("division"),
         clean_text(F.when(women, F.substring(wc, len(_WOMEN) + 1, 1 << 20)).otherwise(wc))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringledger.functions import clean_text, parse_birth_date
+from ringledger.functions import clean_text, parse_birth_date, strip
 
 _HEIGHT = r"""^([0-9]+)\s*'\s*([0-9]+)"?\s*$"""
 _WEIGHT = r"^([0-9]+)\s*[lL][bB][sS]\.?$"
@@ -19,9 +19,7 @@ def clean_profiles(profiles: DataFrame) -> DataFrame:
     inches.  Patterns are anchored on the trimmed text; anything else is
     null.  Name, URL, stance and birth date pass through unchanged.
     """
-    h = F.regexp_replace(F.col("height"), r"^\s+|\s+$", "")
-    w = F.regexp_replace(F.col("weight"), r"^\s+|\s+$", "")
-    r = F.regexp_replace(F.col("reach"), r"^\s+|\s+$", "")
+    h, w, r = strip("height"), strip("weight"), strip("reach")
     feet = F.regexp_extract(h, _HEIGHT, 1).try_cast("int")
     inches = F.regexp_extract(h, _HEIGHT, 2).try_cast("int")
     return profiles.select(

@@ -10,6 +10,7 @@ from ringledger.operators import bouts as B
 from ringledger.operators import features as FT
 from ringledger.operators import history as H
 from ringledger.operators import profiles as P
+from ringledger.session import cut_lineage
 from ringledger.sources.tables import read_table, with_row_key, write_table
 
 _KEYS = ["seq", "bout_url", "side", "entity_id"]
@@ -17,7 +18,7 @@ _KEYS = ["seq", "bout_url", "side", "entity_id"]
 
 def raw_bouts(spark: SparkSession, root: str) -> DataFrame:
     """Raw bout rows with their declared schema and a copy identity."""
-    return with_row_key(read_table(spark, root, "raw_bouts"))
+    return read_table(spark, root, "raw_bouts", row_key=True)
 
 
 def profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -80,8 +81,13 @@ def chronological_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def participants(spark: SparkSession, root: str) -> DataFrame:
-    """Participant rows (two per non-void bout row) without history."""
-    return H.unpivot_sides(clean_bouts_frame(spark, root))
+    """Participant rows (two per non-void bout row) without history.
+
+    They feed several passes (catch-weight inference, the history pass and
+    both sides of each running aggregate), so they are materialised once in
+    the checkpoint folder instead of re-parsing the raw text per pass.
+    """
+    return cut_lineage(H.unpivot_sides(clean_bouts_frame(spark, root)))
 
 
 def participant_results(spark: SparkSession, root: str) -> DataFrame:

@@ -75,15 +75,36 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's task slots when the scan yields fewer
+    splits than there are slots.
+
+    A table stored as one large row group is otherwise parsed by a single
+    task.  Large inputs already come in many splits and pass through
+    unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df._jdf.queryExecution().executedPlan().execute().getNumPartitions() >= slots:
+        return df
+    # hash of the whole row: an even, deterministic spread without the local
+    # sort that a round-robin repartition performs to stay deterministic
+    return df.repartition(slots, F.xxhash64(*df.columns))
+
+
+def read_table(spark: SparkSession, root: str, name: str, row_key: bool = False) -> DataFrame:
     """Read a raw table by name with its declared schema.
 
     The files are read with their own footer schema so that a column absent
     from an older file becomes null instead of failing, then conformed.
+    ``row_key`` adds the copy identity of :func:`with_row_key` at the scan,
+    before the rows are spread.
     """
     df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
-    return conform(df, schema) if schema is not None else df
+    df = conform(df, schema) if schema is not None else df
+    if row_key:
+        df = with_row_key(df)
+    return spread(df)
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
