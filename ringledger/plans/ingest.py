@@ -228,3 +228,24 @@ def run_refresh_schedule(spark: SparkSession, root: str, target_root: str) -> in
     out = numbered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).cache()
     out.write.mode("overwrite").parquet(table_path(target_root, "scheduled_bouts"))
     return out.count()
+
+
+def limit_events(events: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` listed events in listing order (page, then position),
+    for bounded trial runs of ingestion."""
+    return events.orderBy("page_id", "position").limit(n)
+
+
+def limit_links_per_index(links: DataFrame, pages: DataFrame, n: int,
+                          letters: list[str] | None = None) -> DataFrame:
+    """At most ``n`` profile links of each chosen index page (by the page's
+    ``char=`` letter), in page order, for bounded trial runs."""
+    from pyspark.sql import Window
+
+    letter = F.regexp_extract(F.col("url"), r"char=([a-z])", 1)
+    chosen = pages.select("page_id", letter.alias("letter"))
+    if letters:
+        chosen = chosen.where(F.col("letter").isin(*letters))
+    ranked = links.join(chosen, "page_id").withColumn(
+        "_r", F.row_number().over(Window.partitionBy("page_id").orderBy("position")))
+    return ranked.where(F.col("_r") <= n).drop("_r", "letter")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +94,6 @@ def run_prepare_training_splits(spark: SparkSession, root: str, out: str) -> Pre
     the split summary (JSON) under ``out``."""
     prep = prepare(spark, root)
     prep.table.write.mode("overwrite").partitionBy("split").parquet(f"{out}/model_table")
-    os.makedirs(out, exist_ok=True) if "://" not in out else None
     spark.createDataFrame([(prep.pre.to_json(),)], "preprocessor string") \
         .write.mode("overwrite").text(f"{out}/preprocessor")
     summary(prep).coalesce(1).write.mode("overwrite").json(f"{out}/split_summary")
@@ -120,3 +116,11 @@ def model_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/models/{name}"
 
 
+
+
+def load_training_splits(spark: SparkSession, out: str) -> tuple[DataFrame, M.Preprocessor]:
+    """Reload a model table and its preprocessor written by
+    :func:`run_prepare_training_splits`."""
+    table = spark.read.parquet(f"{out}/model_table")
+    pre = M.Preprocessor.from_json(spark.read.text(f"{out}/preprocessor").first()[0])
+    return table, pre

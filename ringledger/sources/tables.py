@@ -64,15 +64,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+# Older bout files name the target and position statistics without the
+# ``_sig_str`` suffix; a blank or missing new column falls back to them.
+LEGACY_ALIASES: dict[str, str] = {
+    f"fighter{n}_{z}_sig_str": f"fighter{n}_{z}"
+    for n in (1, 2) for z in ("head", "body", "leg", "distance", "clinch", "ground")
+}
+
+
+def conform(df: DataFrame, schema: T.StructType, aliases: dict[str, str] | None = None) -> DataFrame:
     """Give ``df`` exactly ``schema``: add missing columns as typed nulls,
-    drop extras, cast the rest, in the declared order."""
+    drop extras, cast the rest, in the declared order.  ``aliases`` maps a
+    column to a legacy one used when the column is missing or blank."""
     have = {f.name for f in df.schema.fields}
-    return df.select([
-        (F.col(f.name).cast(f.dataType) if f.name in have
-         else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ])
+    aliases = aliases or {}
+    cols = []
+    for f in schema.fields:
+        value = F.col(f.name) if f.name in have else None
+        legacy = aliases.get(f.name)
+        if legacy in have:
+            value = F.lit(None) if value is None else value
+            value = F.when(F.coalesce(value.cast("string"), F.lit("")) != "", value).otherwise(F.col(legacy))
+        cols.append((value if value is not None else F.lit(None)).cast(f.dataType).alias(f.name))
+    return df.select(cols)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -101,7 +115,7 @@ def read_table(spark: SparkSession, root: str, name: str, row_key: bool = False)
     """
     df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
-    df = conform(df, schema) if schema is not None else df
+    df = conform(df, schema, LEGACY_ALIASES if name == "raw_bouts" else None) if schema is not None else df
     if row_key:
         df = with_row_key(df)
     return spread(df)
@@ -126,3 +140,33 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     w.format(fmt).save(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a headed UTF-8 CSV export of a raw table as text, by column name.
+
+    Heights contain double quotes, so quotes inside fields are escaped by
+    doubling them; columns are matched by header name, then conformed.
+    """
+    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    schema = SCHEMAS[name]
+    return conform(df, schema, LEGACY_ALIASES if name == "raw_bouts" else None)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_first_available(spark: SparkSession, name: str, locations: list[tuple[str, str]]) -> DataFrame:
+    """Read ``name`` from the first location that exists, trying in order
+    (``("parquet", path)`` or ``("csv", path)``); fail if none does."""
+    for fmt, path in locations:
+        if not _exists(spark, path):
+            continue
+        if fmt == "csv":
+            return read_csv_table(spark, path, name)
+        return conform(spark.read.parquet(path), SCHEMAS[name],
+                       LEGACY_ALIASES if name == "raw_bouts" else None)
+    raise FileNotFoundError(f"no location holds {name}: {[p for _, p in locations]}")
