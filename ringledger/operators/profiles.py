@@ -62,15 +62,16 @@ def profile_attributes(profiles: DataFrame) -> DataFrame:
 
 def profile_lookups(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two keyed attribute tables (by trimmed URL, by trimmed name), each
-    with one row per key, ready for many-to-one joins."""
-    attrs = profile_attributes(profiles)
-    keys = dedupe_profiles(profiles)
-    cols = ["dob", "height", "reach", "stance"]
-    joined = keys.join(attrs.select("seq", *cols), "seq")
-    by_url = joined.where(F.col("lookup") == "url").select(
-        F.col("lookup_key").alias("url_key"), *cols)
-    by_name = joined.where(F.col("lookup") == "name").select(
-        F.col("lookup_key").alias("name_key"), *cols)
+    with one row per key, ready for many-to-one joins.  The latest scrape
+    answers a URL and the first one a name, picked with ``max_by`` /
+    ``min_by`` (partially aggregated before the shuffle)."""
+    attrs = profile_attributes(profiles).select(
+        "seq", clean_text("fighter_url").alias("url_key"), clean_text("full_name").alias("name_key"),
+        F.struct("dob", "height", "reach", "stance").alias("p"))
+    by_url = (attrs.where(F.col("url_key").isNotNull()).groupBy("url_key")
+              .agg(F.max_by("p", "seq").alias("p")).select("url_key", "p.*"))
+    by_name = (attrs.where(F.col("name_key").isNotNull()).groupBy("name_key")
+               .agg(F.min_by("p", "seq").alias("p")).select("name_key", "p.*"))
     return by_url, by_name
 
 

@@ -100,9 +100,10 @@ def spread(df: DataFrame) -> DataFrame:
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df._jdf.queryExecution().executedPlan().execute().getNumPartitions() >= slots:
         return df
-    # hash of the whole row: an even, deterministic spread without the local
-    # sort that a round-robin repartition performs to stay deterministic
-    return df.repartition(slots, F.xxhash64(*df.columns))
+    # hash of the row identity (else of the whole row): an even, deterministic
+    # spread without the local sort a round-robin repartition performs
+    key = [F.col("row_key")] if "row_key" in df.columns else [F.xxhash64(*df.columns)]
+    return df.repartition(slots, *key)
 
 
 def read_table(spark: SparkSession, root: str, name: str, row_key: bool = False) -> DataFrame:
