@@ -57,3 +57,29 @@ SELECT f.fold, tr.row_index, tr.seq, tr.bout_url,
   CASE WHEN tr.row_index < s.n - (3 - f.fold) * s.t THEN 'train' ELSE 'test' END AS role
 FROM tr CROSS JOIN folds f CROSS JOIN spans s
 WHERE tr.row_index < s.n - (3 - f.fold) * s.t + s.t"""
+
+
+def _width_sql() -> str:
+    """Number of model inputs: numerics with a training value, plus one
+    indicator per training category beyond the first of each categorical."""
+    from ringledger import spec
+
+    nums = [f"differentials[{i + 1}]" for i in range(len(spec.DIFFERENTIAL_NAMES))] + [
+        "weight_class", "number_of_rounds"]
+    has = " + ".join(f"CASE WHEN count({c}) > 0 THEN 1 ELSE 0 END" for c in nums)
+    cats = " + ".join(f"count(DISTINCT coalesce({_trim(c)}, 'Unknown')) - 1" for c in spec.CATEGORICALS)
+    return f"""SELECT CAST({has} + {cats} AS INTEGER) AS w
+  FROM labelled l JOIN split s USING (seq, bout_url, event_date) WHERE s.split = 'train'"""
+
+
+SPLIT_SUMMARY_SQL = f"""WITH {SPLIT_CTES.strip()},
+width AS ({_width_sql()}),
+names AS (SELECT * FROM (VALUES ('train'), ('val'), ('test'), ('all')) t(split)),
+stats AS (
+  SELECT split, count(*) AS n_rows, min(event_date) AS first_date, max(event_date) AS last_date FROM split GROUP BY split
+  UNION ALL
+  SELECT 'all', count(*), min(event_date), max(event_date) FROM split
+)
+SELECT names.split, CAST(coalesce(stats.n_rows, 0) AS BIGINT) AS n_rows, stats.first_date, stats.last_date,
+  (SELECT w FROM width) AS n_features
+FROM names LEFT JOIN stats USING (split)"""
