@@ -221,7 +221,7 @@ ranked AS (SELECT *, row_number() {_ORD} AS history_rank FROM part)"""
 
 PARTICIPANT_RESULTS_SQL = f"""WITH {PARTICIPANT_CTES.strip()}
 SELECT seq, bout_url, side, event_date, entity_id, name, opponent_id, result, finish_type, weight_lbs, is_catch,
-  secs / 60.0 AS minutes, {', '.join(spec.MEASURES)}, opp_sig_str_landed, history_rank
+  secs / 60.0 AS minutes, {', '.join(spec.MEASURES)}, opp_sig_str_landed, CAST(history_rank AS INTEGER) AS history_rank
 FROM ranked"""
 
 

@@ -25,8 +25,8 @@ swapped AS (
 ),
 labelled AS (
   SELECT * FROM (
-    SELECT *, CASE WHEN {_trim('winner')} = {_trim('fighter_1')} THEN 1.0
-                   WHEN {_trim('winner')} = {_trim('fighter_2')} THEN 0.0 END AS label
+    SELECT *, CASE WHEN {_trim('winner')} = {_trim('fighter_1')} THEN CAST(1.0 AS DOUBLE)
+                   WHEN {_trim('winner')} = {_trim('fighter_2')} THEN CAST(0.0 AS DOUBLE) END AS label
     FROM swapped) WHERE label IS NOT NULL
 )"""
 
