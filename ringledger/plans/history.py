@@ -96,6 +96,13 @@ def participant_results(spark: SparkSession, root: str) -> DataFrame:
     return hist.select(*H.PARTICIPANT_COLUMNS)
 
 
+def history_from_clean(clean: DataFrame) -> DataFrame:
+    """History columns (catch weights resolved) from an already built clean
+    bout frame, for jobs that also need the clean rows themselves."""
+    long = cut_lineage(H.unpivot_sides(clean))
+    return H.career_history(long, H.infer_catchweights(long), with_weights=True)
+
+
 def _history(spark: SparkSession, root: str, weights: bool) -> DataFrame:
     long = participants(spark, root)
     if not weights:
