@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ringledger import spec
 from ringledger.functions import parse_event_date
 from ringledger.operators import extract as X
+from ringledger.session import cut_lineage
 from ringledger.sources.tables import SCHEMAS, read_table, table_path
 
 AS_OF = "2026-07-01"
@@ -170,9 +171,10 @@ def run_ingest_completed_events(spark: SparkSession, root: str, target_root: str
     """Append new bout rows to ``target_root``'s raw_bouts; a rerun adds nothing
     because the watermark then covers the appended events."""
     raw_path = table_path(target_root, "raw_bouts")
-    rows = completed_event_rows(pages(spark, root), spark.read.parquet(raw_path), as_of)
-    return append_rows(spark, rows.cache(), raw_path,
-                       "raw_bouts", "ingested_at")
+    # a checkpoint, not a cache: a cached plan would be matched again on a
+    # rerun and replay rows computed before this run's append
+    rows = cut_lineage(completed_event_rows(pages(spark, root), spark.read.parquet(raw_path), as_of))
+    return append_rows(spark, rows, raw_path, "raw_bouts", "ingested_at")
 
 
 def new_profile_rows(p: DataFrame, stored: DataFrame) -> DataFrame:
@@ -192,7 +194,7 @@ def ingest_new_profiles(spark: SparkSession, root: str) -> DataFrame:
 def run_ingest_new_profiles(spark: SparkSession, root: str, target_root: str) -> int:
     """Insert-only append of new profiles to ``target_root``'s fighter_profiles."""
     path = table_path(target_root, "fighter_profiles")
-    rows = new_profile_rows(pages(spark, root), spark.read.parquet(path)).cache()
+    rows = cut_lineage(new_profile_rows(pages(spark, root), spark.read.parquet(path)))
     return append_rows(spark, rows, path, "fighter_profiles", "scraped_at")
 
 
@@ -225,7 +227,7 @@ def run_refresh_schedule(spark: SparkSession, root: str, target_root: str) -> in
     numbered = dense_positions(rows, [F.col("event_url"), F.col("fighter_1_url"), F.col("fighter_2_url")],
                                "seq")
     schema = SCHEMAS["scheduled_bouts"]
-    out = numbered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).cache()
+    out = cut_lineage(numbered.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
     out.write.mode("overwrite").parquet(table_path(target_root, "scheduled_bouts"))
     return out.count()
 
