@@ -10,10 +10,10 @@ sets of similarity ``s`` agree in each coordinate with probability ``s``.
   ``COORDINATES - matches + 1`` rarest of each, so only these are posted and
   the long lists, which boilerplate causes, are skipped.
 * Each posting names its most typical member leader.  Members are checked
-  against their leaders, which links nearly every large group in a number of
+  against their leaders, which links most of every large group in a number of
   checks linear in its size.
-* What is still apart is then compared in full: every two members of a posting
-  in different components whose signatures agree often enough.
+* What is still apart is then compared in full: of each posting, all members
+  outside its main component with all members.
 
 Each link is confirmed on the full shingle sets, and no pair that could still
 join two components is left out, so the components are those of all pairs.
@@ -37,7 +37,8 @@ from ringledger.session import cut_lineage, ship_package
 
 COORDINATES = 32
 MISSED = 1e-6  # accepted chance that a pair just at the threshold agrees in too few places
-CELL = 256  # texts of either side that are compared in one task at a time
+CELL = 1 << 20  # shingles of either side that are compared in one task at a time
+COLUMNS = 2048  # shingles that one matrix product covers
 
 _rng = np.random.default_rng(97)
 _XOR = _rng.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
@@ -98,51 +99,71 @@ def shingle_set(text: Column | str, k: int) -> Column:
     return sets(text)
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Of ``pairs`` (``side``, ``a``, ``b``), enough similar ones to connect
-    whatever all similar ones connect.
+def _links(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs within groups, enough of them to connect whatever all
+    similar pairs connect: ``x``, ``y``.
 
-    Pairs of one ``side`` are dealt over a grid of cells of at most about
-    :data:`CELL` texts each way, so that a text's set travels once per cell
-    and not once per pair.  Inside a cell, pairs that are already connected
-    need no check.
+    ``groups`` has side (the group), id, n_shingles, component, and the flags a
+    and b: members with ``a`` are compared with members with ``b``, unless they
+    are of one component already.  A group is dealt over a grid of cells whose
+    sets stay below a fixed size, so a set travels once per cell and not once
+    per pair.  Inside a cell all intersections are one matrix product.
     """
     percent = round(similarity * 100)
-    sizes = pairs.groupBy("side").agg(F.approx_count_distinct("a").alias("_a"), F.approx_count_distinct("b").alias("_b"))
-    row, column = (F.pmod(F.xxhash64(x), F.ceil(F.col(f"_{x}") / CELL)) for x in "ab")
-    celled = cut_lineage(pairs.join(sizes, "side").select(F.xxhash64("side", row, column).alias("cell"), "a", "b"))
-    needed = (celled.select(F.col("cell").alias("at"), F.col("a").alias("id"))
-              .unionByName(celled.select(F.col("cell").alias("at"), F.col("b").alias("id"))).distinct().join(sets, "id"))
-
-    def check(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        own = {i: np.frombuffer(s, np.uint64) for i, s in zip(right["id"], right["shingles"])}
-        parent: dict[int, int] = {}
+    weight = F.col("n_shingles") + CELL // 2048  # also bounds the number of very small sets
+    blocks = groups.groupBy("side").agg(*[F.ceil(F.sum(F.when(F.col(x), weight).otherwise(0)) / CELL).alias(f"{x}_blocks") for x in "ab"])
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    own = lambda n: F.array(F.pmod(F.xxhash64("id"), F.col(n)))
+    split = groups.join(blocks, "side").filter("a_blocks > 0 and b_blocks > 0")
+    dealt = (split.filter("a").select("side", "id", "component", F.lit(True).alias("left"), own("a_blocks").alias("i"), every("b_blocks").alias("j"))
+             .unionByName(split.filter("b").select("side", "id", "component", F.lit(False).alias("left"), every("a_blocks").alias("i"), own("b_blocks").alias("j")))
+             .withColumn("i", F.explode("i")).withColumn("j", F.explode("j"))
+             .select(F.xxhash64("side", "i", "j").alias("cell"), "id", "component", "left"))
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        found, parent = [], {}
 
         def root(x: int) -> int:
             while parent.get(x, x) != x:
-                parent[x] = x = parent.get(parent[x], parent[x])
+                x = parent[x]
             return x
 
-        found = []
-        for a, b in zip(left["a"], left["b"]):
-            if root(a) == root(b):
-                continue
-            x, y = own[a], own[b]
-            if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                continue
-            both = np.sort(np.concatenate([x, y]), kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            if 100 * common >= percent * (len(x) + len(y) - common):
-                parent[root(a)] = root(b)
-                found.append((a, b))
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return celled.groupBy("cell").cogroup(needed.groupBy("at")).applyInPandas(check, "a long, b long")
-
-
-def _agree(a: str, b: str) -> Column:
-    """Number of coordinates in which two signatures agree."""
-    return F.size(F.array_intersect(a, b))
+        sides = [cell[cell["left"]], cell[~cell["left"]]]
+        if all(map(len, sides)):
+            common, sizes = _intersections(*[[np.frombuffer(s, np.uint64) for s in x["shingles"]] for x in sides])
+            (x, y), (own, other) = [s["id"].to_numpy() for s in sides], [s["component"].to_numpy() for s in sides]
+            alike = (100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)) & (own[:, None] != other)
+            for i in np.flatnonzero(alike.any(1)):
+                js = np.flatnonzero(alike[i])
+                for j in js[np.unique(other[js], return_index=True)[1]]:
+                    if root(own[i]) != root(other[j]):
+                        parent[root(own[i])] = root(other[j])
+                        found.append((x[i], y[j]))
+        return pd.DataFrame(found, columns=["x", "y"], dtype="int64")
+
+    return dealt.join(sets, "id").groupBy("cell").applyInPandas(compare, "x long, y long")
+
+
+def _intersections(*sides: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Sizes of the intersections of all sets of two lists, and of the sets."""
+    sizes = [np.array(list(map(len, side))) for side in sides]
+    flat = [np.concatenate(side) for side in sides]
+    shared = np.intersect1d(*map(np.unique, flat), assume_unique=True)
+    places = []
+    for values, size in zip(flat, sizes):
+        at = np.searchsorted(shared, values)
+        inside = shared[np.minimum(at, len(shared) - 1)] == values if len(shared) else np.zeros(len(values), bool)
+        places.append((np.repeat(np.arange(len(size)), size)[inside], at[inside]))
+    common = np.zeros([len(s) for s in sizes])
+    for start in range(0, len(shared), COLUMNS):
+        parts = []
+        for (row, at), size in zip(places, sizes):
+            part = np.zeros((len(size), COLUMNS), np.float32)
+            now = (at >= start) & (at < start + COLUMNS)
+            part[row[now], at[now] - start] = 1
+            parts.append(part)
+        common += parts[0] @ parts[1].T
+    return common, sizes
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, k: int = 5) -> DataFrame:
@@ -158,45 +179,36 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, k: int = 5) -> Dat
     and is kept only if it has no other member.  Empty tables give no rows.
     """
     docs = docs.select("doc_id", "text")
-    needed = matches_needed(similarity)
     sketches = cut_lineage(docs.select("doc_id", sketch("text", k).alias("s")).select("doc_id", "s.*"))
     classes = (sketches.filter("n_shingles > 0 and doc_id is not null")
-               .groupBy("set_key").agg(F.min(F.struct("doc_id", "signature")).alias("s")).select("set_key", "s.*"))
+               .groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("s")).select("set_key", "s.*"))
 
     # coordinates that other texts share, rarest first; unshared ones take their places before all others
-    coordinates = classes.select(F.col("doc_id").alias("id"), F.explode("signature").alias("coordinate"))
+    coordinates = classes.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("signature").alias("coordinate"))
     shared = coordinates.groupBy("coordinate").agg(F.count("*").alias("n")).filter("n > 1")
-    places = F.lit(COORDINATES - needed + 1 - COORDINATES) + F.size("found")
-    posted = (coordinates.join(shared, "coordinate").groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("found"), F.sum(F.log("n")).alias("typical"))
-              .filter(places > 0).select("id", "typical", F.slice("found.coordinate", F.lit(1), places).alias("posted")))
-    posted = cut_lineage(posted.join(classes.select(F.col("doc_id").alias("id"), "signature"), "id"))
+    places = F.size("found") - (matches_needed(similarity) - 1)
+    posted = cut_lineage(coordinates.join(shared, "coordinate").groupBy("id", "n_shingles")
+                         .agg(F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("found"), F.sum(F.log("n")).alias("typical"))
+                         .filter(places > 0).select("id", "n_shingles", "typical", F.explode(F.slice("found.coordinate", F.lit(1), places)).alias("coordinate")))
     sets = cut_lineage(docs.withColumnRenamed("doc_id", "id").join(posted.select("id").distinct(), "id", "left_semi")
-                       .select("id", shingle_set("text", k).alias("shingles")))
-
-    postings = posted.select("id", "typical", F.explode("posted").alias("coordinate"))
-    leaders = (postings.groupBy("coordinate").agg(F.count("*").alias("n"), F.max(F.struct("typical", "id")).alias("top"))
-               .filter("n > 1").select("coordinate", F.col("top.id").alias("b")))
-    signatures = posted.select("id", "signature")
-    led = (postings.join(leaders, "coordinate").select(F.col("id").alias("a"), "b").filter("a <> b").distinct()
-           .join(signatures.toDF("a", "_a"), "a").join(signatures.toDF("b", "_b"), "b")
-           .filter(_agree("_a", "_b") >= needed).select(F.col("b").alias("side"), "a", "b"))
-    links = cut_lineage(_confirm(led, sets, similarity))
-
-    # texts in different components that share a posting: all members outside its main component against all
-    grouped = connected_components(links)
-    members = cut_lineage(posted.join(grouped.withColumnRenamed("node", "id"), "id", "left")
-                          .select("id", "signature", F.coalesce("component", "id").alias("component"), F.explode("posted").alias("coordinate")))
+                       .select("id", shingle_set("text", k).alias("shingles")).dropDuplicates(["id"]))
+
+    # every member of a posting against the most typical one
+    leaders = (posted.groupBy("coordinate").agg(F.count("*").alias("n"), F.max(F.struct("typical", "id")).alias("top"))
+               .filter("n > 1").select("coordinate", F.col("top.id").alias("side")))
+    led = (posted.join(leaders, "coordinate").select("side", "id", "n_shingles", F.col("id").alias("component")).distinct()
+           .select("*", (F.col("id") != F.col("side")).alias("a"), (F.col("id") == F.col("side")).alias("b")))
+    links = cut_lineage(_links(led, sets, similarity))
+
+    # where a posting still has several components: all members outside its main one against all members
+    members = cut_lineage(posted.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
+                          .withColumn("component", F.coalesce("component", "id")))
     main = (members.groupBy("coordinate", "component").agg(F.count("*").alias("n"))
             .groupBy("coordinate").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
-            .filter("parts > 1").select("coordinate", F.col("top.component").alias("main")))
-    apart = members.join(main, "coordinate")
-    outside = apart.filter("component <> main").select(F.col("id").alias("a"), F.col("signature").alias("_a"), F.col("component").alias("own"), "coordinate")
-    rest = (outside.join(apart, "coordinate")
-            .filter((F.col("own") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("id")))
-                    & (_agree("_a", "signature") >= needed))
-            .select(F.col("component").alias("side"), "a", F.col("id").alias("b")).distinct())
-    links = links.unionByName(_confirm(rest, sets, similarity))
+            .filter("parts > 1").select("coordinate", F.col("top.component").alias("side")))
+    apart = (members.join(main, "coordinate").select("side", "id", "n_shingles", "component").distinct()
+             .select("*", (F.col("component") != F.col("side")).alias("a"), F.lit(True).alias("b")))
+    links = links.unionByName(_links(apart, sets, similarity))
 
     grouped = connected_components(links)
     groups = (classes.select("set_key", F.col("doc_id").alias("node")).join(grouped, "node", "left")
