@@ -96,7 +96,7 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray
     end = np.repeat(bounds[1:], np.diff(bounds))
     at = np.arange(n)
     total = hashes.copy()
-    for j, power in enumerate(powers(k)[1:], 1):
+    for j, power in enumerate(powers(min(k, n))[1:], 1):
         part = hashes[j:] * power
         part[at[:n - j] + j >= end[:n - j]] = 0
         total[:n - j] += part
