@@ -140,7 +140,7 @@ def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
     typed = numbers.select(
         "seq", *extra, "bout_url", "event_url", "event_name", "event_date", "event_location",
         F.when(women, F.lit("Women")).otherwise(F.lit("Men")).alias("division"),
-        clean_text(F.when(women, F.substring(wc, len(_WOMEN) + 1, 1 << 20)).otherwise(wc))
+        clean_text(F.when(women, F.substr(wc, F.lit(len(_WOMEN) + 1))).otherwise(wc))
         .alias("weight_class"),
         "winner",
         clean_text(F.get(parts, 0)).alias("finish_type"),

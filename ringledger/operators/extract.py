@@ -2,8 +2,8 @@
 
 Pages are independent, so each extractor runs per page inside
 ``mapInPandas`` tasks and needs no shuffle; a cheap JVM-side filter on the
-URL or markup drops pages of other kinds before any Python runs.  A page
-that cannot be parsed yields no rows rather than failing the job.
+URL or markup drops pages of other kinds before any Python runs.  Of a page
+with broken markup everything that the parser understands is extracted.
 """
 
 from __future__ import annotations
@@ -78,11 +78,7 @@ def _runner(kind: str):
         for batch in batches:
             rows = []
             for page_id, url, html in zip(batch["page_id"], batch["url"], batch["html"]):
-                try:
-                    found = fn(url, html)
-                except Exception:  # a malformed page contributes nothing
-                    found = []
-                for r in found:
+                for r in fn(url, html):
                     r["page_id"] = int(page_id)
                     rows.append(r)
             yield pd.DataFrame(rows, columns=names)

@@ -171,7 +171,7 @@ def effective_weight(long: DataFrame, inferred: DataFrame | None) -> DataFrame:
             .drop("inferred_lbs"))
 
 
-def infer_catchweights(long: DataFrame, max_passes: int = 50) -> DataFrame:
+def infer_catchweights(long: DataFrame) -> DataFrame:
     """Resolve catch and open-weight bouts to a standard weight.
 
     A bout needing inference (no standard weight, catch marker) takes side
@@ -185,7 +185,8 @@ def infer_catchweights(long: DataFrame, max_passes: int = 50) -> DataFrame:
     history gives each catch row its counts of standard weights (and the
     history position of each weight's first appearance); the passes then
     run over the catch rows alone, adding what earlier inferred catch rows
-    of the same entity contribute.  Exceeding ``max_passes`` is an error.
+    of the same entity contribute.  Every pass settles the earliest bouts that
+    were still open, so the passes end by themselves.
 
     Returns one row per such bout row: seq, bout_url, row_key, inferred_lbs.
     """
@@ -197,7 +198,7 @@ def infer_catchweights(long: DataFrame, max_passes: int = 50) -> DataFrame:
     needs = F.col("weight_lbs").isNull() & F.col("is_catch")
     catch = cut_lineage(base.where(needs))
     current = None
-    for _ in range(max_passes):
+    while True:
         if current is None:
             rows = catch.withColumn("eff", F.lit(None).cast("int"))
         else:
@@ -228,7 +229,6 @@ def infer_catchweights(long: DataFrame, max_passes: int = 50) -> DataFrame:
         current = nxt
         if changed == 0:
             return current
-    raise RuntimeError(f"catch-weight inference did not settle in {max_passes} passes")
 
 
 def career_history(long: DataFrame, inferred: DataFrame | None = None,

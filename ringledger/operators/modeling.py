@@ -12,7 +12,7 @@ import json
 import math
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringledger import spec
@@ -149,16 +149,45 @@ class Preprocessor:
         return [(i, src, cat, med, mean, scale) for i, (src, cat, med, mean, scale) in enumerate(self.inputs)]
 
 
+def exact_medians(df: DataFrame, columns: list[str], accuracy: int = 10000) -> dict[str, float]:
+    """Exact medians of numeric columns; columns without values are left out.
+
+    Approximate quantiles with a known rank error give an interval around the
+    middle of each column.  Only the values inside it are counted and put in
+    order; all others just need to be counted below it.
+    """
+    near = [0.5 - 3 / accuracy, 0.5 + 3 / accuracy]
+    rough = df.agg(*[F.struct(F.count(c).alias("n"), F.percentile_approx(c, near, accuracy).alias("near")).alias(str(i))
+                     for i, c in enumerate(columns)]).first()
+    ends = {i: (rough[str(i)]["n"], *rough[str(i)]["near"]) for i in range(len(columns)) if rough[str(i)]["n"]}
+    if not ends:
+        return {}
+    below = df.agg(*[F.count(F.when(F.col(columns[i]) < low, 1)).alias(str(i)) for i, (_, low, _) in ends.items()]).first()
+    inside = F.array(*[F.struct(F.lit(i).alias("i"), F.when(F.col(columns[i]).between(low, high), F.col(columns[i])).alias("value"))
+                       for i, (_, low, high) in ends.items()])
+    upto = Window.partitionBy("i").orderBy("value")
+    counts = (df.select(F.inline(inside)).where(F.col("value").isNotNull()).groupBy("i", "value").agg(F.count("*").alias("times"))
+              .withColumn("last", F.sum("times").over(upto)))
+    first = F.element_at(F.array(*[F.lit((ends[i][0] - 1) // 2 - below[str(i)] if i in ends else 0) for i in range(len(columns))]), F.col("i") + 1)
+    second = F.element_at(F.array(*[F.lit(ends[i][0] // 2 - below[str(i)] if i in ends else 0) for i in range(len(columns))]), F.col("i") + 1)
+    middle = counts.groupBy("i").agg(F.min(F.when(F.col("last") > first, F.col("value"))).alias("a"),
+                                     F.min(F.when(F.col("last") > second, F.col("value"))).alias("b"))
+    return {columns[r["i"]]: 0.5 * r["a"] + 0.5 * r["b"] for r in middle.collect()}
+
+
 def fit_preprocessor(train: DataFrame, differential_only: bool = True, exact: bool = True,
                      accuracy: int = 10000) -> Preprocessor:
     """Fit on training rows only.  ``exact`` medians average the two middle
     values; otherwise ``percentile_approx`` keeps memory bounded."""
     nums = numeric_names(differential_only)
     wide = model_columns(train, differential_only)
-    med = (lambda c: F.median(c)) if exact else (lambda c: F.percentile_approx(c, 0.5, accuracy))
-    stats = wide.agg(*[med(F.col(_x(c))).alias(c) for c in nums],
+    stats = wide.agg(*[F.percentile_approx(_x(c), 0.5, accuracy).alias(c) for c in nums if not exact],
                      *[F.collect_set(category(c)).alias(c) for c in spec.CATEGORICALS]).first()
-    medians = {c: stats[c] for c in nums if stats[c] is not None}
+    if exact:
+        found = exact_medians(wide, [_x(c) for c in nums], accuracy)
+        medians = {c: found[_x(c)] for c in nums if _x(c) in found}
+    else:
+        medians = {c: stats[c] for c in nums if stats[c] is not None}
     vocab = {c: sorted(stats[c])[1:] for c in spec.CATEGORICALS}
     filled = [F.coalesce(F.col(_x(c)), F.lit(float(m))).alias(c) for c, m in medians.items()]
     inds = [(category(c) == F.lit(v)).cast("double").alias(f"{c}={v}") for c in spec.CATEGORICALS

@@ -15,10 +15,15 @@ AS_OF = "2026-07-01"
 
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
-    """Stored pages; when a URL was stored more than once the latest fetch wins."""
-    p = read_table(spark, root, "web_pages")
-    latest = p.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
-    return p.join(latest, ["url", "page_id"], "left_semi")
+    """All stored pages, every fetch of each URL."""
+    return read_table(spark, root, "web_pages")
+
+
+def look_up(p: DataFrame, urls: DataFrame) -> DataFrame:
+    """The pages stored under ``urls`` (its first column), each in its latest fetch."""
+    wanted = p.join(urls.select(F.col(urls.columns[0]).alias("url")).distinct(), "url", "left_semi")
+    latest = wanted.groupBy("url").agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id"))
+    return wanted.join(latest, ["url", "page_id"], "left_semi")
 
 
 def _kind(kind: str):
@@ -107,11 +112,11 @@ def _as_clock(seconds: str):
 def completed_event_rows(p: DataFrame, raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """New raw bout rows (text, raw layout) from the pages of new events."""
     events = new_events(p, raw, as_of)
-    results = X.extract(p.join(events.select(F.col("event_url").alias("url")), "url", "left_semi"),
+    results = X.extract(look_up(p, events.select("event_url")),
                         "extract_bout_results")
     bouts = results.join(events.select("event_url", "event_name", "event_date", "event_location"),
                          "event_url")
-    detail_pages = p.join(bouts.select(F.col("bout_url").alias("url")), "url", "left_semi")
+    detail_pages = look_up(p, bouts.select("bout_url"))
     header = X.extract(detail_pages, "extract_bout_header").select(
         F.col("url").alias("bout_url"), "referee", "number_of_rounds")
     sums = X.sum_round_statistics(detail_pages)
@@ -180,7 +185,7 @@ def run_ingest_completed_events(spark: SparkSession, root: str, target_root: str
 def new_profile_rows(p: DataFrame, stored: DataFrame) -> DataFrame:
     """Profiles extracted for index links that have no stored profile yet."""
     cands = candidate_links(p).join(stored.select("fighter_url"), "fighter_url", "left_anti")
-    profile_pages = p.join(cands.select(F.col("fighter_url").alias("url")), "url", "left_semi")
+    profile_pages = look_up(p, cands.select("fighter_url"))
     prof = X.extract(profile_pages, "extract_profiles")
     return prof.where(F.regexp_replace("full_name", r"^\s+|\s+$", "") != "").select(
         "fighter_url", "full_name", "height", "weight", "reach", "stance", "date_of_birth")
@@ -203,7 +208,7 @@ def schedule_rows(p: DataFrame) -> DataFrame:
     events = upcoming_events(p)
     first = events.groupBy("event_url").agg(F.min_by(
         F.struct("event_name", "event_date", "event_location"), F.struct("page_id", "position")).alias("e"))
-    cards = X.extract(p.join(events.select(F.col("event_url").alias("url")), "url", "left_semi"),
+    cards = X.extract(look_up(p, events.select("event_url")),
                       "extract_scheduled_bouts")
     out = cards.join(first, "event_url")
     return out.select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from ringledger.operators import classifiers as C
 from ringledger.operators import modeling as M
 from ringledger.plans import training as T
 from ringledger.session import cut_lineage
+from ringledger.sources.tables import path_exists
+
+log = logging.getLogger(__name__)
 
 K_CHOICES = [None, 50, 40, 35, 30]
 QUICK_K = [40]
@@ -131,14 +135,9 @@ def _folds(train: DataFrame, k: int) -> list[tuple[DataFrame, DataFrame]]:
     return out
 
 
-def _training_rows(prep: T.Prepared) -> DataFrame:
-    idx = prep.rows.select("seq", "bout_url", "row_index", "swapped")
-    return prep.split("train").join(idx, ["seq", "bout_url", "swapped"])
-
-
 def search(prep: T.Prepared, family: str, grid: list[dict], k: int, positions: list[int]) -> list[dict]:
     """Mean fold accuracy of every setting; the best (earliest on ties) is chosen."""
-    folds = _folds(M.select_inputs(_training_rows(prep), positions), k)
+    folds = _folds(M.select_inputs(prep.split("train"), positions), k)
     rows = []
     for setting in grid:
         accs = []
@@ -189,7 +188,8 @@ def leaderboard(prep: T.Prepared, quick: bool = True) -> list[dict]:
                 best = next(r for r in rows if r["chosen"])
                 model = C.fit(family, best["params"], M.select_inputs(prep.split("train"), positions))
                 val = C.accuracy(model.score(M.select_inputs(prep.split("val"), positions)))
-            except C.FamilyUnavailable:
+            except Exception as problem:  # one family must not stop the search
+                log.warning("%s is left out of the search: %s", family, problem)
                 continue
             out.append({"k_features": 0 if k is None else k, "family": family, "params": best["params"],
                         "val_accuracy": val, "positions": positions})
@@ -255,11 +255,9 @@ def _r4(x):
 def saved_bundle(spark: SparkSession, root: str) -> Bundle:
     """The saved tuned model for ``root``; trained (quick preset) when none is saved yet."""
     path = T.model_dir(spark, f"tuned-{_root_tag(root)}")
-    try:
-        return Bundle.load(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/bundle"):
         tuned_bundle(spark, root, quick=True)
-        return Bundle.load(path)
+    return Bundle.load(path)
 
 
 def accuracy_by_split(spark: SparkSession, root: str) -> DataFrame:

@@ -46,7 +46,7 @@ def prepare(spark: SparkSession, root: str, differential_only: bool = True) -> P
     rows = cut_lineage(_split_rows(spark, root))
     pre = M.fit_preprocessor(rows.where(F.col("split") == "train"), differential_only)
     table = pre.transform(rows).select("seq", "bout_url", "event_date", "split", "swapped", "label",
-                                       "features")
+                                       "features", "row_index")
     return Prepared(rows, pre, cut_lineage(table))
 
 
@@ -66,7 +66,7 @@ def approximate_training_medians(spark: SparkSession, root: str) -> DataFrame:
 
 def prepare_training_splits(spark: SparkSession, root: str) -> DataFrame:
     """The preprocessed model table: one row per labelled bout."""
-    return prepare(spark, root).table
+    return prepare(spark, root).table.drop("row_index")
 
 
 def summary(prep: Prepared) -> DataFrame:
@@ -93,7 +93,7 @@ def run_prepare_training_splits(spark: SparkSession, root: str, out: str) -> Pre
     """Write the model table partitioned by split, the fitted preprocessor and
     the split summary (JSON) under ``out``."""
     prep = prepare(spark, root)
-    prep.table.write.mode("overwrite").partitionBy("split").parquet(f"{out}/model_table")
+    prep.table.drop("row_index").write.mode("overwrite").partitionBy("split").parquet(f"{out}/model_table")
     spark.createDataFrame([(prep.pre.to_json(),)], "preprocessor string") \
         .write.mode("overwrite").text(f"{out}/preprocessor")
     summary(prep).coalesce(1).write.mode("overwrite").json(f"{out}/split_summary")

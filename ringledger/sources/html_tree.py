@@ -23,21 +23,25 @@ class Node:
         self.children: list["Node | str"] = []
         self.parent = parent
 
+    def walk(self):
+        """Descendant elements and texts in document order, however deep."""
+        open_ = [iter(self.children)]
+        while open_:
+            child = next(open_[-1], None)
+            if child is None:
+                open_.pop()
+                continue
+            yield child
+            if isinstance(child, Node):
+                open_.append(iter(child.children))
+
     def iter(self, tag: str | None = None):
         """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, Node):
-                if tag is None or child.tag == tag:
-                    yield child
-                yield from child.iter(tag)
+        return (n for n in self.walk() if isinstance(n, Node) and (tag is None or n.tag == tag))
 
     def strings(self):
         """Descendant text nodes in document order."""
-        for child in self.children:
-            if isinstance(child, Node):
-                yield from child.strings()
-            else:
-                yield child
+        return (s for s in self.walk() if isinstance(s, str))
 
     def text(self) -> str:
         return "".join(self.strings())
@@ -92,6 +96,6 @@ def parse(html: str | None) -> Node:
         try:
             b.feed(html)
             b.close()
-        except Exception:  # a broken document yields what was parsed so far
+        except AssertionError:  # the parser's answer to an unknown <![ declaration: keep what came before
             pass
     return b.root

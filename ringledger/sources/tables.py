@@ -89,37 +89,19 @@ def conform(df: DataFrame, schema: T.StructType, aliases: dict[str, str] | None
     return df.select(cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the session's task slots when the scan yields fewer
-    splits than there are slots.
-
-    A table stored as one large row group is otherwise parsed by a single
-    task.  Large inputs already come in many splits and pass through
-    unchanged, so no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df._jdf.queryExecution().executedPlan().execute().getNumPartitions() >= slots:
-        return df
-    # hash of the row identity (else of the whole row): an even, deterministic
-    # spread without the local sort a round-robin repartition performs
-    key = [F.col("row_key")] if "row_key" in df.columns else [F.xxhash64(*df.columns)]
-    return df.repartition(slots, *key)
-
-
 def read_table(spark: SparkSession, root: str, name: str, row_key: bool = False) -> DataFrame:
     """Read a raw table by name with its declared schema.
 
     The files are read with their own footer schema so that a column absent
     from an older file becomes null instead of failing, then conformed.
-    ``row_key`` adds the copy identity of :func:`with_row_key` at the scan,
-    before the rows are spread.
+    ``row_key`` adds the copy identity of :func:`with_row_key` at the scan.
     """
     df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
     df = conform(df, schema, LEGACY_ALIASES if name == "raw_bouts" else None) if schema is not None else df
     if row_key:
         df = with_row_key(df)
-    return spread(df)
+    return df
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
@@ -154,7 +136,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(df, schema, LEGACY_ALIASES if name == "raw_bouts" else None)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -164,7 +146,7 @@ def read_first_available(spark: SparkSession, name: str, locations: list[tuple[s
     """Read ``name`` from the first location that exists, trying in order
     (``("parquet", path)`` or ``("csv", path)``); fail if none does."""
     for fmt, path in locations:
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             continue
         if fmt == "csv":
             return read_csv_table(spark, path, name)

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ringledger.functions import clean_text
-from ringledger.sources.tables import SCHEMAS
+from ringledger.sources.tables import SCHEMAS, path_exists
 
 
 def _target_keys(spark: SparkSession, target: str, key: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(target).select(key)
-    except Exception:  # the target does not exist before the first batch
+    if not path_exists(spark, target):  # before the first batch
         return spark.createDataFrame([], T.StructType([schema[key]]))
+    return spark.read.schema(schema).parquet(target).select(key)
 
 
 def insert_new(batch: DataFrame, target: str, key: str, order: list[str], schema: T.StructType) -> None:
