@@ -22,25 +22,30 @@ def pack_pages(pages: DataFrame, per_archive: int = 1000) -> DataFrame:
     """Write pages as WARC response records.
 
     ``pages`` has page_id, url and html.  Pages of ``per_archive`` consecutive
-    ids go to one archive file, in the order of their ids.  Returns page_id,
-    archive, offset (where the record begins in its file) and record (binary).
-    A null url or html is written as empty; pages without id share an archive
-    of their own, numbered -1.
+    ids go to one archive file, in the order of their ids.  Returns archive,
+    page_id, size (bytes) and record (binary).  A null url or html is written
+    as empty; pages without id share an archive of their own, numbered -1.
     """
     body = F.coalesce("html", F.lit(""))
     head = F.concat(F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
                     F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
-    records = pages.select("page_id", F.coalesce(F.floor(F.col("page_id") / per_archive), F.lit(-1)).cast("long").alias("archive"),
-                           F.concat(head, body, F.lit("\r\n\r\n")).cast("binary").alias("record"))
-    before = Window.partitionBy("archive").orderBy("page_id", "record").rowsBetween(Window.unboundedPreceding, -1)
-    return records.select("page_id", "archive", F.coalesce(F.sum(F.octet_length("record")).over(before), F.lit(0)).cast("long").alias("offset"), "record")
+    record = F.concat(head, body, F.lit("\r\n\r\n"))
+    return pages.select(F.coalesce(F.floor(F.col("page_id") / per_archive), F.lit(-1)).cast("long").alias("archive"), "page_id",
+                        F.octet_length(record).cast("long").alias("size"), record.cast("binary").alias("record"))
 
 
 def hash_records(records: DataFrame) -> DataFrame:
-    """Leaves of the trees: archive, offset, size and hash of each record.  A
-    null record (one that cannot be read) has no leaf."""
-    return cut_lineage(records.filter("record is not null and archive is not null and offset is not null")
-                       .select("archive", "offset", F.octet_length("record").cast("long").alias("size"), F.sha2("record", 256).alias("hash")))
+    """Leaves of the trees: archive, offset, page_id, size and hash of each
+    record.
+
+    Records lie in their file in the order of page_id, each as long as its
+    catalogued ``size``.  Only hashes and sizes are moved to add these up.  A
+    null record (one that cannot be read) takes its place but has no leaf.
+    """
+    hashed = records.filter("archive is not null").select("archive", "page_id", "size", F.sha2("record", 256).alias("hash"))
+    before = Window.partitionBy("archive").orderBy("page_id", "size", "hash").rowsBetween(Window.unboundedPreceding, -1)
+    placed = hashed.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)).cast("long"))
+    return cut_lineage(placed.filter("hash is not null"))
 
 
 def _levels(leaves: DataFrame, height: int) -> list[DataFrame]:
@@ -65,14 +70,14 @@ def _differences(original: DataFrame, replica: DataFrame, place: str) -> DataFra
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Locate the records in which a replica differs from the original.
 
-    Both have archive (number of the file), offset and record (binary); other
-    columns are ignored.  Returns archive, offset, status (``changed``,
-    ``missing`` in the replica or ``added`` to it), original_hash and
-    replica_hash.  Equal replicas, empty ones too, give no rows.  Several
-    records at one place are compared as a whole.
+    Both have archive (number of the file), page_id, size and record, as
+    :func:`pack_pages` returns them; other columns are ignored.  Returns
+    archive, offset, status (``changed``, ``missing`` in the replica or
+    ``added`` to it), original_hash and replica_hash.  Equal replicas, empty
+    ones too, give no rows.  A record that is not even catalogued in the
+    replica moves all later ones of its file, and these are reported too.
     """
-    sides = [hash_records(x).groupBy("archive", "offset").agg(F.sum("size").alias("size"), F.array_join(F.array_sort(F.collect_list("hash")), "+").alias("hash"))
-             for x in (original, replica)]
+    sides = [hash_records(x) for x in (original, replica)]
     last = max(x.agg(F.coalesce(F.max("offset"), F.lit(0))).first()[0] for x in sides)
     height = 0
     while last // (RANGE * FAN ** height):

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ringledger.llm.fixity import audit, pack_pages
+from ringledger.llm.fixity import audit, hash_records, pack_pages
 
 
 def pages(spark, n=3000):
@@ -10,11 +10,12 @@ def pages(spark, n=3000):
 def test_damage_is_located(spark):
     records = pack_pages(pages(spark))
     page = F.col("page_id")
-    # made-up damage: one record changed, one unreadable, one at a wrong place
-    replica = records.withColumn("record", F.when(page == 17, F.lit(b"?")).when(page != 1500, F.col("record"))).withColumn("offset", F.col("offset") + (page == 2999).cast("int"))
-    where = {(r["archive"], r["offset"]): r["page_id"] for r in records.collect()}
-    found = {(where.get((r["archive"], r["offset"])), r["status"]) for r in audit(records, replica).collect()}
-    assert found == {(17, "changed"), (1500, "missing"), (2999, "missing"), (None, "added")}
+    # made-up damage: one record changed, one unreadable, one only in the replica
+    replica = records.withColumn("record", F.when(page == 17, F.lit(b"?")).when(page != 1500, F.col("record")))
+    original = records.withColumn("record", F.when(page != 2999, F.col("record")))
+    where = {(r["archive"], r["offset"]): r["page_id"] for r in hash_records(records).collect()}
+    found = {(where[r["archive"], r["offset"]], r["status"]) for r in audit(original, replica).collect()}
+    assert found == {(17, "changed"), (1500, "missing"), (2999, "added")}
 
 
 def test_equal_replicas_and_empty_ones(spark):
@@ -25,7 +26,8 @@ def test_equal_replicas_and_empty_ones(spark):
 
 
 def test_offsets_follow_record_lengths(spark):
-    rows = pack_pages(spark.createDataFrame([(1, None, None), (2, "u", "é"), (None, "u", "h"), (None, "u", "h")], "page_id long, url string, html string")).orderBy("archive", "offset").collect()
+    records = pack_pages(spark.createDataFrame([(1, None, None), (2, "u", "é"), (None, "u", "h"), (None, "u", "h")], "page_id long, url string, html string"))
+    rows = hash_records(records).orderBy("archive", "offset").collect()
     assert [r["archive"] for r in rows] == [-1, -1, 0, 0]
-    assert rows[1]["offset"] == len(rows[0]["record"]) and rows[3]["offset"] == len(rows[2]["record"])
-    assert b"Content-Length: 2\r\n" in bytes(rows[3]["record"])
+    assert rows[1]["offset"] == rows[0]["size"] and rows[3]["offset"] == rows[2]["size"]
+    assert b"Content-Length: 2\r\n" in bytes(records.filter("page_id = 2").first()["record"])
