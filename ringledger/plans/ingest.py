@@ -109,6 +109,27 @@ def _as_clock(seconds: str):
     return F.format_string("%d:%02d", F.floor(s / 60).cast("long"), F.pmod(s, F.lit(60)))
 
 
+def raw_counts(sums: DataFrame) -> DataFrame:
+    """Summed statistics of detail pages in the raw tables' text layout: one
+    row per page with ``fighter1_`` and ``fighter2_`` columns."""
+    pairs = [s.removesuffix("_landed") for s in spec.MEASURES if s.endswith("_landed")]
+    text = {c: F.col(c).cast("string") for c in ("kd", "sub_att", "rev")} | {"ctrl": _as_clock("ctrl_seconds")} | {
+        c: _as_pair(f"{c}_landed", f"{c}_attempted") for c in pairs}
+    return sums.groupBy("page_id", F.col("url").alias("bout_url")).agg(
+        *[F.max(F.when(F.col("side") == n, value)).alias(f"fighter{n}_{c}") for n in (1, 2) for c, value in text.items()])
+
+
+def export_raw_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of every archived bout detail page as raw text, to store or
+    to compare with stored rows; blank where a page has none."""
+    archived = read_table(spark, root, "archived_pages")
+    details = archived.where(F.col("url").contains("fight-details/"))
+    counts = raw_counts(X.sum_round_statistics(details)).drop("bout_url")
+    stats = [f.name for f in SCHEMAS["raw_bouts"].fields if f.name in counts.columns]
+    return details.select("page_id", F.col("url").alias("bout_url")).join(counts, "page_id", "left").select(
+        "page_id", "bout_url", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in stats])
+
+
 def completed_event_rows(p: DataFrame, raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """New raw bout rows (text, raw layout) from the pages of new events."""
     events = new_events(p, raw, as_of)
@@ -119,21 +140,8 @@ def completed_event_rows(p: DataFrame, raw: DataFrame, as_of: str = AS_OF) -> Da
     detail_pages = look_up(p, bouts.select("bout_url"))
     header = X.extract(detail_pages, "extract_bout_header").select(
         F.col("url").alias("bout_url"), "referee", "number_of_rounds")
-    sums = X.sum_round_statistics(detail_pages)
-    pairs = [("sig_str", "sig_str"), ("total_str", "total_str"), ("td", "td")] + [
-        (f"{z}_sig_str", f"{z}_sig_str") for z in ("head", "body", "leg", "distance", "clinch", "ground")]
-    per_side = []
-    for n in (1, 2):
-        s = sums.where(F.col("side") == n).select(
-            F.col("url").alias("bout_url"),
-            F.col("kd").cast("string").alias(f"fighter{n}_kd"),
-            F.col("sub_att").cast("string").alias(f"fighter{n}_sub_att"),
-            F.col("rev").cast("string").alias(f"fighter{n}_rev"),
-            _as_clock("ctrl_seconds").alias(f"fighter{n}_ctrl"),
-            *[_as_pair(f"{src}_landed", f"{src}_attempted").alias(f"fighter{n}_{dst}") for src, dst in pairs])
-        per_side.append(s)
-    out = (bouts.join(header, "bout_url", "left")
-           .join(per_side[0], "bout_url", "left").join(per_side[1], "bout_url", "left"))
+    counts = raw_counts(X.sum_round_statistics(detail_pages)).drop("page_id")
+    out = bouts.join(header, "bout_url", "left").join(counts, "bout_url", "left")
     cols = [f.name for f in SCHEMAS["raw_bouts"].fields if f.name not in ("seq", "ingested_at")]
     return out.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])
 

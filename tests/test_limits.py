@@ -6,7 +6,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from ringledger.operators import modeling
-from ringledger.operators.roster import prediction_board
+from ringledger.operators.roster import prediction_board, track_predictions
 from ringledger.plans import ingest
 from ringledger.sources import pages
 
@@ -57,3 +57,27 @@ def test_every_fetch_of_a_listing_counts(spark):
                                    "page_id long, url string, fetched_at string, html string")
     assert {r["fighter_url"][-3:] for r in ingest.candidate_links(stored).collect()} == {"old", "new"}
     assert [r["page_id"] for r in ingest.look_up(stored, stored.select("url")).collect()] == [2]
+
+
+def test_predictions_are_followed_over_runs(spark):
+    rows = [("2026-06-01", "E", "Bo", " Ann", "Ann", 0.6), ("2026-06-01", "E", "Ann", "Bo", "Bo", 0.6), ("2026-06-08", "E", "Ann", "Bo", "Bo", 0.7),
+            ("2026-06-08", "E", "Ann", "Bo", "Bo", 0.7), ("2026-06-22", "E", "Bo", "Ann", "Ann", 0.55), ("2026-06-29", "E", "Ann", "Bo", "Bo", None),
+            ("2026-06-29", "F", "Ann", "Bo", " ", 0.9), ("2026-06-29", "F", "Ann", "Cy", "Cy", 0.9)]
+    log = spark.createDataFrame(rows, "run_date string, event_name string, fighter_1 string, fighter_2 string, predicted_winner string, confidence double")
+    assert sorted(map(tuple, track_predictions(log).collect())) == [
+        ("E", "Ann", "Bo", 3, "2026-06-01", "2026-06-22", "Ann", 0.55, 2), ("F", "Ann", "Cy", 1, "2026-06-29", "2026-06-29", "Cy", 0.9, 0)]
+
+
+def test_raw_counts_read_back(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    sums = {(r["page_id"], r["side"]): r for r in ingest.X.sum_round_statistics(spark.read.parquet(f"{root}/archived_pages.parquet")).collect()}
+    rows = ingest.export_raw_counts(spark, root).collect()
+    assert rows and None not in {v for r in rows for v in r}
+    for r in rows:
+        for n in (1, 2):
+            own = sums.get((r["page_id"], n))
+            assert r[f"fighter{n}_kd"] == ("" if own is None else str(own["kd"]))
+            assert r[f"fighter{n}_td"] == ("" if own is None else f"{own['td_landed']} of {own['td_attempted']}")
+            if own is not None:
+                minutes, seconds = r[f"fighter{n}_ctrl"].split(":")
+                assert len(seconds) == 2 and int(minutes) * 60 + int(seconds) == max(0, own["ctrl_seconds"])
