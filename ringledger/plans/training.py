@@ -111,9 +111,14 @@ def rank_features_by_mutual_information(spark: SparkSession, root: str, k: int =
 
 
 def model_dir(spark: SparkSession, name: str) -> str:
-    """A folder for saved models next to the checkpoints of this session."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/models/{name}"
+    """The folder of a saved model.
+
+    Models lie in the shared folder that the setting ``spark.ringledger.models``
+    names, where later sessions find them; without it, beside the checkpoints of
+    this session.
+    """
+    base = spark.conf.get("spark.ringledger.models", None) or f"{checkpoint_dir(spark).rstrip('/')}/models"
+    return f"{base.rstrip('/')}/{name}"
 
 
 

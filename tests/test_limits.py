@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger.operators import modeling
 from ringledger.operators.roster import prediction_board, track_predictions
-from ringledger.plans import ingest
+from ringledger.plans import ingest, models
 from ringledger.sources import pages
 
 
@@ -81,3 +81,17 @@ def test_raw_counts_read_back(spark, data_root):
             if own is not None:
                 minutes, seconds = r[f"fighter{n}_ctrl"].split(":")
                 assert len(seconds) == 2 and int(minutes) * 60 + int(seconds) == max(0, own["ctrl_seconds"])
+
+
+def test_stored_model_is_loaded_and_not_trained_again(spark, tmp_path, monkeypatch):
+    spark.conf.set("spark.ringledger.models", str(tmp_path))
+    try:
+        trained = []
+        monkeypatch.setattr(models.Bundle, "load", staticmethod(lambda path: path))
+        monkeypatch.setattr(models, "tuned_bundle", lambda *a, **k: trained.append(a))
+        path = models.saved_bundle(spark, "/tables")
+        assert path.startswith(str(tmp_path)) and len(trained) == 1  # none stored yet
+        spark.range(1).write.parquet(f"{path}/bundle")
+        assert models.saved_bundle(spark, "/tables") == path and len(trained) == 1
+    finally:
+        spark.conf.unset("spark.ringledger.models")
