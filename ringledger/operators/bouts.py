@@ -87,14 +87,14 @@ def _nth_number(i: int):
     return number
 
 
-def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Typed bout rows: one per raw row, exact copies kept.
+def typed_bouts(raw: DataFrame) -> DataFrame:
+    """Typed bout rows without profile attributes: one per raw row, exact copies kept.
 
     Texts are trimmed with blank as null; dates parsed; ``Women's`` moved
     from the class into ``division``; the method split into finish type and
     technique; the nine ``X of Y`` statistics expanded into landed,
     attempted and 4-place ratio arrays; counters and control time parsed;
-    the bout length derived; and each side's profile attributes attached.
+    and the bout length derived.
     Extra columns ``row_key`` (copy identity) and ``ingested_at`` are kept
     when present for history and incremental jobs.
     """
@@ -137,7 +137,7 @@ def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
             F.zip_with(f"fighter{n}_landed", f"fighter{n}_attempted", lambda l, a: F.when(
                 a > 0, round_half_up(l.cast("double") / a.cast("double"), 4))).alias(f"fighter{n}_pct"),
         ]
-    typed = numbers.select(
+    return numbers.select(
         "seq", *extra, "bout_url", "event_url", "event_name", "event_date", "event_location",
         F.when(women, F.lit("Women")).otherwise(F.lit("Men")).alias("division"),
         clean_text(F.when(women, F.substr(wc, F.lit(len(_WOMEN) + 1))).otherwise(wc))
@@ -151,7 +151,12 @@ def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
         "number_of_rounds", "fighter_1", "fighter_2", "fighter_1_url", "fighter_2_url",
         *per_side,
     )
-    enriched = attach_profiles(typed, profiles)
+
+
+def clean_bouts(raw: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Typed bout rows with each side's profile attributes."""
+    extra = [c for c in ("row_key", "ingested_at") if c in raw.columns]
+    enriched = attach_profiles(typed_bouts(raw), profiles)
     return enriched.select(*CLEAN_BOUT_COLUMNS[:1], *extra, *CLEAN_BOUT_COLUMNS[1:])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ringledger import spec
 from ringledger.session import ship_package
 from ringledger.sources import pages as PG
 
@@ -42,6 +43,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "extract_round_breakdown": _schema(
         ("page_id", _L), ("url", _S), ("round", _I), ("side", _I),
         *[(f"{z}_sig_str_{k}", _I) for z, _ in PG.BREAKDOWN_CELLS for k in ("landed", "attempted")]),
+    "extract_bout_details": _schema(("page_id", _L), ("url", _S), ("referee", _S), ("number_of_rounds", _S),
+                                    ("side", _I), *[(m, _I) for m in spec.MEASURES]),
     "extract_profile_links": _schema(("page_id", _L), ("position", _I), ("fighter_url", _S)),
     "extract_profiles": _schema(
         ("page_id", _L), ("fighter_url", _S), ("full_name", _S), ("height", _S), ("weight", _S),
@@ -61,6 +64,7 @@ def _prefilter(kind: str) -> Column:
         "extract_bout_header": html.contains(PG.STAT_TABLE),
         "extract_round_totals": html.contains(PG.STAT_TABLE),
         "extract_round_breakdown": html.contains(PG.STAT_TABLE),
+        "extract_bout_details": html.contains(PG.STAT_TABLE),
         "extract_profile_links": html.contains("fighter-details/"),
         "extract_profiles": url.contains("fighter-details/"),
         "extract_scheduled_bouts": html.contains("fighter-details"),
@@ -93,24 +97,13 @@ def extract(pages: DataFrame, kind: str) -> DataFrame:
     return src.mapInPandas(_runner(kind), SCHEMAS[kind])
 
 
-def stat_pages(pages: DataFrame) -> DataFrame:
-    """Pages with at least two statistics tables (bout detail pages)."""
-    return extract(pages, "extract_bout_header").select("page_id", "url")
-
-
+def bout_details(pages: DataFrame) -> DataFrame:
+    """Header and per-side totals of every detail page (zeros without rounds)."""
+    return extract(pages, "extract_bout_details").groupBy("page_id", "url", "side").agg(
+        F.first("referee").alias("referee"), F.first("number_of_rounds").alias("number_of_rounds"),
+        *[F.sum(m).alias(m) for m in spec.MEASURES])
 
 
 def sum_round_statistics(pages: DataFrame) -> DataFrame:
     """Per-bout, per-side totals of every detail page (zeros without rounds)."""
-    from ringledger import spec
-
-    totals = extract(pages, "extract_round_totals")
-    breakdown = extract(pages, "extract_round_breakdown")
-    t = totals.groupBy("page_id", "side").agg(
-        *[F.sum(c).alias(c) for c in SCHEMAS["extract_round_totals"].fieldNames()[4:]])
-    b = breakdown.groupBy("page_id", "side").agg(
-        *[F.sum(c).alias(c) for c in SCHEMAS["extract_round_breakdown"].fieldNames()[4:]])
-    base = stat_pages(pages).select("page_id", "url", F.explode(F.array(F.lit(1), F.lit(2))).alias("side"))
-    joined = base.join(t, ["page_id", "side"], "left").join(b, ["page_id", "side"], "left")
-    return joined.select("page_id", "url", "side",
-                         *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in spec.MEASURES])
+    return bout_details(pages).drop("referee", "number_of_rounds")

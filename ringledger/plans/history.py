@@ -50,6 +50,11 @@ def clean_bouts_frame(spark: SparkSession, root: str) -> DataFrame:
     return B.clean_bouts(raw_bouts(spark, root), profiles(spark, root))
 
 
+def typed_bouts_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Typed bouts for jobs that need no profile attributes."""
+    return B.typed_bouts(raw_bouts(spark, root))
+
+
 def clean_bouts(spark: SparkSession, root: str) -> DataFrame:
     """Typed bout rows (the clean bout table)."""
     return clean_bouts_frame(spark, root).select(*B.CLEAN_BOUT_COLUMNS)
@@ -77,7 +82,7 @@ def run_validation(spark: SparkSession, root: str, out: str, as_of: str = "2026-
 
 def chronological_index(spark: SparkSession, root: str) -> DataFrame:
     """Dense 0-based time-order position of every clean bout row."""
-    return B.chronological_index(clean_bouts_frame(spark, root))
+    return B.chronological_index(typed_bouts_frame(spark, root))
 
 
 def participants(spark: SparkSession, root: str) -> DataFrame:

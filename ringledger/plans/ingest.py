@@ -9,10 +9,13 @@ from ringledger import spec
 from ringledger.functions import parse_event_date
 from ringledger.operators import extract as X
 from ringledger.session import cut_lineage
-from ringledger.sources.tables import SCHEMAS, read_table, table_path
+from ringledger.sources.tables import RAW_BOUT_TEXT, SCHEMAS, read_table, table_path
 
 AS_OF = "2026-07-01"
 
+# Statistics of a stored bout, in the raw table's order.
+STATISTICS = [c for c in RAW_BOUT_TEXT if c.startswith(("fighter1_", "fighter2_"))]
+
 
 def pages(spark: SparkSession, root: str) -> DataFrame:
     """All stored pages, every fetch of each URL."""
@@ -67,14 +70,17 @@ def watermark(raw: DataFrame):
     return raw.select(F.max(parse_event_date("event_date"))).scalar()
 
 
+def completed_events(p: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Every listing of a completed event with a known date not after ``as_of``."""
+    listed = X.extract(p.where(F.col("url").contains("events/completed")), "extract_events")
+    return listed.withColumn("date", parse_event_date("event_date")).where(F.col("date") <= F.to_date(F.lit(as_of)))
+
+
 def new_events(p: DataFrame, raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Completed listed events after the stored watermark and not after ``as_of``;
     one row per event URL (its first listing)."""
-    listed = X.extract(p.where(F.col("url").contains("events/completed")), "extract_events")
     mark = watermark(raw)
-    dated = listed.withColumn("date", parse_event_date("event_date"))
-    keep = dated.where(F.col("date").isNotNull() & (F.col("date") <= F.to_date(F.lit(as_of)))
-                       & (mark.isNull() | (F.col("date") > mark)))
+    keep = completed_events(p, as_of).where(mark.isNull() | (F.col("date") > mark))
     first = keep.groupBy("event_url").agg(F.min_by(
         F.struct("event_name", "event_date", "date", "event_location"),
         F.struct("page_id", "position")).alias("e"))
@@ -109,13 +115,14 @@ def _as_clock(seconds: str):
     return F.format_string("%d:%02d", F.floor(s / 60).cast("long"), F.pmod(s, F.lit(60)))
 
 
-def raw_counts(sums: DataFrame) -> DataFrame:
-    """Summed statistics of detail pages in the raw tables' text layout: one
-    row per page with ``fighter1_`` and ``fighter2_`` columns."""
+def raw_counts(details: DataFrame) -> DataFrame:
+    """Detail pages in the raw tables' text layout: one row per page with its
+    header and ``fighter1_`` and ``fighter2_`` statistics."""
     pairs = [s.removesuffix("_landed") for s in spec.MEASURES if s.endswith("_landed")]
     text = {c: F.col(c).cast("string") for c in ("kd", "sub_att", "rev")} | {"ctrl": _as_clock("ctrl_seconds")} | {
         c: _as_pair(f"{c}_landed", f"{c}_attempted") for c in pairs}
-    return sums.groupBy("page_id", F.col("url").alias("bout_url")).agg(
+    return details.groupBy("page_id", F.col("url").alias("bout_url")).agg(
+        F.first("referee").alias("referee"), F.first("number_of_rounds").alias("number_of_rounds"),
         *[F.max(F.when(F.col("side") == n, value)).alias(f"fighter{n}_{c}") for n in (1, 2) for c, value in text.items()])
 
 
@@ -124,10 +131,9 @@ def export_raw_counts(spark: SparkSession, root: str) -> DataFrame:
     to compare with stored rows; blank where a page has none."""
     archived = read_table(spark, root, "archived_pages")
     details = archived.where(F.col("url").contains("fight-details/"))
-    counts = raw_counts(X.sum_round_statistics(details)).drop("bout_url")
-    stats = [f.name for f in SCHEMAS["raw_bouts"].fields if f.name in counts.columns]
+    counts = raw_counts(X.bout_details(details)).select("page_id", *STATISTICS)
     return details.select("page_id", F.col("url").alias("bout_url")).join(counts, "page_id", "left").select(
-        "page_id", "bout_url", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in stats])
+        "page_id", "bout_url", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in STATISTICS])
 
 
 def completed_event_rows(p: DataFrame, raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
@@ -138,10 +144,7 @@ def completed_event_rows(p: DataFrame, raw: DataFrame, as_of: str = AS_OF) -> Da
     bouts = results.join(events.select("event_url", "event_name", "event_date", "event_location"),
                          "event_url")
     detail_pages = look_up(p, bouts.select("bout_url"))
-    header = X.extract(detail_pages, "extract_bout_header").select(
-        F.col("url").alias("bout_url"), "referee", "number_of_rounds")
-    counts = raw_counts(X.sum_round_statistics(detail_pages)).drop("page_id")
-    out = bouts.join(header, "bout_url", "left").join(counts, "bout_url", "left")
+    out = bouts.join(raw_counts(X.bout_details(detail_pages)).drop("page_id"), "bout_url", "left")
     cols = [f.name for f in SCHEMAS["raw_bouts"].fields if f.name not in ("seq", "ingested_at")]
     return out.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in cols])
 

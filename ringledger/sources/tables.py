@@ -46,6 +46,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "web_pages": T.StructType([
         T.StructField("page_id", T.LongType()), T.StructField("url", _S),
         T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("html", _S)]),
+    "archived_pages": T.StructType([
+        T.StructField("page_id", T.LongType()), T.StructField("url", _S),
+        T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("html", _S)]),
     "matchup_requests": T.StructType([
         T.StructField("request_id", T.LongType()),
         T.StructField("requested_at", T.TimestampNTZType()),
