@@ -320,6 +320,22 @@ def fit(family: str, params: dict, train: DataFrame, max_iter: int = 100) -> Mod
     return _fit_mllib(family, params, train, max_iter)
 
 
+class EstimatorModel:
+    """A fitted MLlib classifier of any kind, with the predictions that it makes itself."""
+
+    def __init__(self, model):
+        self.model = model
+
+    def score(self, df: DataFrame) -> DataFrame:
+        return self.model.transform(_vec(df)).drop("_vec")
+
+
+def fit_estimator(estimator, train: DataFrame) -> EstimatorModel:
+    """Fit an MLlib classifier on training rows."""
+    columns = {estimator.getParam("featuresCol"): "_vec", estimator.getParam("labelCol"): "label"}
+    return EstimatorModel(estimator.fit(_vec(train), columns))
+
+
 def accuracy(scored: DataFrame) -> float:
     r = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a")).first()
     return float(r["a"]) if r["a"] is not None else float("nan")

@@ -96,13 +96,14 @@ def entity_snapshot(hist: DataFrame, as_of: str | None = None) -> DataFrame:
     return entity_state(hist, as_of).select(*SNAPSHOT_COLUMNS)
 
 
-def entity_state(hist: DataFrame, as_of: str | None = None) -> DataFrame:
+def entity_state(hist: DataFrame, as_of: str | None = None, with_weights: bool = True) -> DataFrame:
     """Each entity's state after its latest counted row.
 
     The state at a row is its going-in history plus the row itself; the
     latest row is picked with ``max_by`` (partially aggregated, so a busy
     entity does not gather in one task).  The weight history is collected
-    per entity in history order: it is part of the answer.
+    per entity in history order where it is part of the answer, and left out
+    ``with_weights=False``, as scoring needs none.
     """
     rows = hist if as_of is None else hist.where(F.col("event_date") <= F.to_date(F.lit(as_of)))
     r, ft = F.col("result"), F.col("finish_type")
@@ -130,15 +131,13 @@ def entity_state(hist: DataFrame, as_of: str | None = None) -> DataFrame:
         + (loss & F.coalesce(ft == "SUB", F.lit(False))).cast("int")
     state = F.struct(*[v.alias(k) for k, v in after.items()])
     hist_w = F.when(F.col("eff_weight").isNotNull(), F.struct("history_rank", "eff_weight"))
-    last = rows.groupBy("entity_id").agg(
-        F.max_by(state, F.col("history_rank")).alias("s"),
-        F.sort_array(F.collect_list(hist_w)).alias("_w"))
-    out = last.select(
-        "entity_id", *[F.col(f"s.{k}").alias(k) for k in after],
-        F.transform("_w", lambda x: x["eff_weight"]).cast("array<int>").alias("weights"))
+    weights = [F.transform(F.sort_array(F.collect_list(hist_w)), lambda x: x["eff_weight"])
+               .cast("array<int>").alias("weights")] if with_weights else []
+    last = rows.groupBy("entity_id").agg(F.max_by(state, F.col("history_rank")).alias("s"), *weights)
+    out = last.select("entity_id", *[F.col(f"s.{k}").alias(k) for k in after], *["weights" for _ in weights])
     int_cols = {"bouts", "wins", "losses", "others", "win_streak", "lose_streak",
                 "dec_wins", "ko_wins", "sub_wins"}
     return out.select(*[
         F.col(c).cast("int").alias(c) if c in int_cols
         else F.col(c).cast("long").alias(c) if c.startswith("sum_")
-        else F.col(c) for c in SNAPSHOT_COLUMNS + ["sum_seconds"]])
+        else F.col(c) for c in SNAPSHOT_COLUMNS + ["sum_seconds"] if c in out.columns])

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringledger import spec
-from ringledger.functions import round_half_up, safe_ratio
+from ringledger.functions import round_half_up, safe_ratio, strip_trailing_slashes
 from ringledger.operators.running import RunningSpec, running_before
 from ringledger.session import cut_lineage
 
@@ -114,6 +114,35 @@ def unpivot_sides(clean: DataFrame) -> DataFrame:
     )
 
 
+def participant_names(clean: DataFrame) -> DataFrame:
+    """Identity and name of both sides of every bout that enters history."""
+    return drop_void_bouts(clean).select(F.inline(F.array(*[
+        F.struct(F.coalesce(F.col(f"fighter_{n}_url"), F.col(f"fighter_{n}")).alias("entity_id"), F.col(f"fighter_{n}").alias("name"))
+        for n in (1, 2)])))
+
+
+def split_histories(identities: DataFrame) -> DataFrame:
+    """Fighters with several identities, from counts ``n`` by ``entity_id`` and ``name``.
+
+    A fighter is a URL without trailing slashes.  Every spelling of it is an
+    identity, and so is a bare name that bouts under URLs give to this fighter
+    alone.  Scoring looks up the URL, then the URL with a slash, then the name.
+    """
+    entity, fighter = F.col("entity_id"), F.col("fighter_url")
+    known = identities.where(entity.isNotNull())
+    named = entity.eqNullSafe(F.col("name"))
+    urls = known.where(~named).withColumn("fighter_url", strip_trailing_slashes("entity_id"))
+    owners = urls.where("name is not null").groupBy("name").agg(
+        F.min("fighter_url").alias("fighter_url"), F.max("fighter_url").alias("other")).where("fighter_url = other").drop("other")
+    rows = urls.withColumn("rank", F.when(entity == fighter, 0).when(entity == F.concat(fighter, F.lit("/")), 1).otherwise(3)).unionByName(
+        known.where(named).join(owners, "name").withColumn("rank", F.lit(2)))
+    merged = rows.groupBy("fighter_url", "entity_id").agg(F.sum("n").alias("n"), F.min("rank").alias("rank"))
+    used = F.min(F.when(F.col("rank") < 3, F.struct("rank", "entity_id", "n")))["n"]
+    return merged.groupBy("fighter_url").agg(
+        F.sort_array(F.collect_list("entity_id")).alias("entity_ids"), F.sum("n").alias("n_bouts"),
+        (F.sum("n") - F.coalesce(used, F.lit(0))).alias("n_overlooked")).where(F.size("entity_ids") > 1)
+
+
 def _record_spec(weight: Column | None) -> RunningSpec:
     r = F.col("result")
     ft = F.col("finish_type")

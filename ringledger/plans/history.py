@@ -164,6 +164,13 @@ def prior_modal_weight(spark: SparkSession, root: str) -> DataFrame:
     return _history(spark, root, True).select(*_KEYS, "modal_weight")
 
 
+def audit_split_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Fighters whose bouts lie under several identities, with the number of
+    bouts that a lookup of their state overlooks."""
+    sides = H.participant_names(typed_bouts_frame(spark, root))
+    return H.split_histories(cut_lineage(sides.groupBy("entity_id", "name").agg(F.count("*").alias("n"))))
+
+
 def infer_catchweights(spark: SparkSession, root: str) -> DataFrame:
     """Inferred standard weight of every catch or open-weight bout row."""
     return H.infer_catchweights(participants(spark, root)).select("seq", "bout_url", "inferred_lbs")

@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+from collections.abc import Callable
+from functools import partial, reduce
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,17 +138,20 @@ def _folds(train: DataFrame, k: int) -> list[tuple[DataFrame, DataFrame]]:
     return out
 
 
-def search(prep: T.Prepared, family: str, grid: list[dict], k: int, positions: list[int]) -> list[dict]:
-    """Mean fold accuracy of every setting; the best (earliest on ties) is chosen."""
-    folds = _folds(M.select_inputs(prep.split("train"), positions), k)
+def search(train: DataFrame, fit: Callable, grid: list[dict], k: int) -> list[dict]:
+    """Mean fold accuracy of every setting; the best (earliest on ties) is chosen.
+
+    ``fit(setting, rows)`` returns a model whose ``score`` adds ``prediction``.
+    """
+    folds = _folds(train, k)
     rows = []
     for setting in grid:
         accs = []
         for fit_rows, test_rows in folds:
-            model = C.fit(family, setting, fit_rows)
+            model = fit(setting, fit_rows)
             accs.append(C.accuracy(model.score(test_rows)))
         mean = sum(accs) / len(accs)
-        rows.append({"family": family, "setting": C.setting_json(setting), "params": setting,
+        rows.append({"setting": C.setting_json(setting), "params": setting,
                      "mean_accuracy": float(f"{mean:.12f}"), "n_folds": len(folds)})
     best = max(range(len(rows)), key=lambda i: (round(rows[i]["mean_accuracy"], 4), -i))
     for i, r in enumerate(rows):
@@ -159,14 +165,82 @@ def grid_search_family(spark: SparkSession, root: str, family: str = "logistic",
     prep = T.prepare(spark, root)
     positions = _positions(prep, k_features)
     grid = C.QUICK_GRIDS.get(family, C.GRIDS[family][:1]) if quick else C.GRIDS[family]
-    rows = search(prep, family, grid, 2 if quick else 3, positions)
+    train = M.select_inputs(prep.split("train"), positions)
+    rows = search(train, partial(C.fit, family), grid, 2 if quick else 3)
     best = next(r for r in rows if r["chosen"])
-    C.fit(family, best["params"], M.select_inputs(prep.split("train"), positions))
+    C.fit(family, best["params"], train)
     return spark.createDataFrame(
-        [(r["family"], r["setting"], round(r["mean_accuracy"], 4), r["n_folds"], r["chosen"]) for r in rows],
+        [(family, r["setting"], round(r["mean_accuracy"], 4), r["n_folds"], r["chosen"]) for r in rows],
         "family string, setting string, mean_accuracy double, n_folds int, chosen boolean")
 
 
+def _tree(setting: dict) -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(maxDepth=setting["max_depth"], seed=C.SEED)
+
+
+def search_classifier(train: DataFrame, make: Callable, grid: list[dict], k: int = 3) -> tuple[list[dict], C.EstimatorModel]:
+    """Search the settings of any MLlib classifier over time-ordered folds.
+
+    ``make(setting)`` returns the unfitted classifier.  The result is a row per
+    setting and the model of the chosen one, fitted on all training rows.
+    """
+    def fit(setting: dict, rows: DataFrame) -> C.EstimatorModel:
+        return C.fit_estimator(make(setting), rows)
+
+    rows = search(train, fit, grid, k)
+    return rows, fit(next(r["params"] for r in rows if r["chosen"]), train)
+
+
+def search_any_classifier(spark: SparkSession, root: str, make: Callable = _tree, grid: list[dict] | None = None,
+                          k: int = 3) -> DataFrame:
+    """Mean fold accuracy of every setting of a caller's classifier; by default a
+    decision tree of depth 2, 4, 6 or 8."""
+    grid = [{"max_depth": depth} for depth in (2, 4, 6, 8)] if grid is None else grid
+    rows, _ = search_classifier(T.prepare(spark, root).split("train"), make, grid, k)
+    return spark.createDataFrame([(r["setting"], r["n_folds"], round(r["mean_accuracy"], 4), r["chosen"]) for r in rows],
+                                 "setting string, n_folds int, mean_accuracy double, chosen boolean")
+
+
+def compare_input_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the same logistic regression on differentials alone and on all
+    numeric inputs.  Each set's preprocessor and model table are saved by its name."""
+    split_rows, out = T.labelled_rows(spark, root), []
+    for name, differential_only in (("differential", True), ("all", False)):
+        prep = T.prepare_rows(split_rows, differential_only)
+        T.save_prepared(prep, T.model_dir(spark, f"{name}-inputs-{_root_tag(root)}"))
+        model = C.fit("logistic", C.DEFAULTS["logistic"], prep.split("train"))
+        out.append((name, len(M.numeric_names(differential_only)), prep.pre.width,
+                    *[_r4(C.accuracy(model.score(prep.split(s)))) for s in ("train", "val", "test")]))
+    return spark.createDataFrame(out, "input_set string, n_numeric int, n_inputs int, train_accuracy double, "
+                                      "val_accuracy double, test_accuracy double")
+
+
+def backtest_predictions(spark: SparkSession, root: str, first_year: int = 2022) -> DataFrame:
+    """Stated confidence against actual accuracy, had each year been predicted from
+    the bouts before it."""
+    return backtest(cut_lineage(T.balance_sides(spark, root)), first_year)
+
+
+def backtest(labelled: DataFrame, first_year: int) -> DataFrame:
+    """Results per year and confidence band of labelled rows.  The first year of all
+    has no earlier bouts to learn from and is left out."""
+    year = F.year("event_date")
+    years = sorted(r[0] for r in labelled.select(year).distinct().collect())[1:]
+    parts = []
+    for y in (y for y in years if y >= first_year):
+        past = labelled.where(year < y)
+        pre = M.fit_preprocessor(past)
+        model = C.fit("logistic", C.DEFAULTS["logistic"], pre.transform(past))
+        parts.append(model.score(pre.transform(labelled.where(year == y))).select(
+            year.alias("year"), F.greatest("prob_side1", 1 - F.col("prob_side1")).alias("confidence"),
+            (F.col("prediction") == F.col("label")).cast("long").alias("correct")))
+    scored = reduce(DataFrame.unionByName, parts, labelled.sparkSession.createDataFrame([], "year int, confidence double, correct long"))
+    reached = F.array(*[F.when(F.col("confidence") >= b, F.lit(b)) for b in (0.5, 0.6, 0.7, 0.8, 0.9)])
+    return scored.groupBy("year", F.array_max(reached).alias("band")).agg(
+        F.count("*").alias("n_bouts"), F.sum("correct").alias("n_correct"), round_half_up(F.avg("confidence"), 4).alias("mean_confidence"),
+        round_half_up(F.avg("correct"), 4).alias("accuracy"))
+
+
 def _positions(prep: T.Prepared, k: int | None) -> list[int]:
     if k is None or k >= prep.pre.width:
         return list(range(prep.pre.width))
@@ -184,9 +258,10 @@ def leaderboard(prep: T.Prepared, quick: bool = True) -> list[dict]:
         for family in families:
             try:
                 grid = C.QUICK_GRIDS[family] if quick else C.GRIDS[family]
-                rows = search(prep, family, grid, 2 if quick else 3, positions)
+                train = M.select_inputs(prep.split("train"), positions)
+                rows = search(train, partial(C.fit, family), grid, 2 if quick else 3)
                 best = next(r for r in rows if r["chosen"])
-                model = C.fit(family, best["params"], M.select_inputs(prep.split("train"), positions))
+                model = C.fit(family, best["params"], train)
                 val = C.accuracy(model.score(M.select_inputs(prep.split("val"), positions)))
             except Exception as problem:  # one family must not stop the search
                 log.warning("%s is left out of the search: %s", family, problem)
@@ -214,9 +289,10 @@ def _split_accuracy(bundle: Bundle, prep: T.Prepared) -> DataFrame:
         F.sum((F.col("prediction") == F.col("label")).cast("long")).alias("n_correct"))
 
 
-def tuned_bundle(spark: SparkSession, root: str, quick: bool = True) -> tuple[Bundle, T.Prepared, dict]:
+def tuned_bundle(spark: SparkSession, root: str, quick: bool = True,
+                 prep: T.Prepared | None = None) -> tuple[Bundle, T.Prepared, dict]:
     """Search, select, refit the winner on training plus validation rows and save it."""
-    prep = T.prepare(spark, root)
+    prep = prep or T.prepare(spark, root)
     board = leaderboard(prep, quick)
     win = next(r for r in board if r["rank"] == 1)
     refit_rows = M.select_inputs(prep.table.where(F.col("split").isin("train", "val")), win["positions"])
@@ -228,9 +304,15 @@ def tuned_bundle(spark: SparkSession, root: str, quick: bool = True) -> tuple[Bu
     return bundle, prep, info
 
 
-def train_tuned_model(spark: SparkSession, root: str, quick: bool = True) -> DataFrame:
+MODEL_SUMMARY = ("model string, k_features int, train_accuracy double, val_accuracy double, test_accuracy double, "
+                 "n_train bigint, n_val bigint, n_test bigint, n_features_used int, hyperparameters string")
+BASELINE_SUMMARY = ("model string, train_accuracy double, test_accuracy double, n_train bigint, n_test bigint, "
+                    "n_features_used int")
+
+
+def train_tuned_model(spark: SparkSession, root: str, quick: bool = True, prep: T.Prepared | None = None) -> DataFrame:
     """Summary of the selected, refitted model with its accuracies and sizes."""
-    bundle, prep, info = tuned_bundle(spark, root, quick)
+    bundle, prep, info = tuned_bundle(spark, root, quick, prep)
     acc = {r["split"]: r for r in _split_accuracy(bundle, prep).collect()}
 
     def a(s):
@@ -242,9 +324,7 @@ def train_tuned_model(spark: SparkSession, root: str, quick: bool = True) -> Dat
 
     row = (info["family"], int(info["k_features"]), _r4(a("train")), _r4(info["val_accuracy"]), _r4(a("test")),
            n("train"), n("val"), n("test"), len(bundle.positions), json.dumps(info["params"], sort_keys=True))
-    return spark.createDataFrame([row], "model string, k_features int, train_accuracy double, "
-                                        "val_accuracy double, test_accuracy double, n_train bigint, n_val bigint, "
-                                        "n_test bigint, n_features_used int, hyperparameters string")
+    return spark.createDataFrame([row], MODEL_SUMMARY)
 
 
 def _r4(x):
@@ -274,9 +354,9 @@ BASELINES = [("logistic", "logistic", {"C": 1.0, "balanced": False}, 1000),
              ("gradient_boosting", "gradient_boosting", {"stages": 100, "depth": 3, "rate": 0.1}, 100)]
 
 
-def train_baseline_models(spark: SparkSession, root: str) -> DataFrame:
+def train_baseline_models(spark: SparkSession, root: str, prep: T.Prepared | None = None) -> DataFrame:
     """Untuned logistic, forest and boosting models: train and test accuracy."""
-    prep = T.prepare(spark, root)
+    prep = prep or T.prepare(spark, root)
     train, test = prep.split("train"), prep.split("test")
     n_train, n_test = train.count(), test.count()
     rows = []
@@ -284,5 +364,4 @@ def train_baseline_models(spark: SparkSession, root: str) -> DataFrame:
         model = C.fit(family, params, train, max_iter=iters)
         rows.append((name, _r4(C.accuracy(model.score(train))), _r4(C.accuracy(model.score(test))),
                      n_train, n_test, prep.pre.width))
-    return spark.createDataFrame(rows, "model string, train_accuracy double, test_accuracy double, "
-                                       "n_train bigint, n_test bigint, n_features_used int")
+    return spark.createDataFrame(rows, BASELINE_SUMMARY)

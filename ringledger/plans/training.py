@@ -15,6 +15,11 @@ def balance_sides(spark: SparkSession, root: str) -> DataFrame:
     return M.balance_sides(J.build_feature_table(spark, root))
 
 
+def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Balanced and labelled bouts with their split, stored once for several passes."""
+    return cut_lineage(_split_rows(spark, root))
+
+
 def _split_rows(spark: SparkSession, root: str) -> DataFrame:
     return M.temporal_split(cut_lineage(balance_sides(spark, root)))
 
@@ -43,7 +48,12 @@ class Prepared:
 def prepare(spark: SparkSession, root: str, differential_only: bool = True) -> Prepared:
     """Balance, split, fit the preprocessor on training rows and build the
     model table (materialised once in the checkpoint folder)."""
-    rows = cut_lineage(_split_rows(spark, root))
+    return prepare_rows(labelled_rows(spark, root), differential_only)
+
+
+def prepare_rows(rows: DataFrame, differential_only: bool) -> Prepared:
+    """The model table of labelled and split rows, with differentials only or with
+    both sides' own values too."""
     pre = M.fit_preprocessor(rows.where(F.col("split") == "train"), differential_only)
     table = pre.transform(rows).select("seq", "bout_url", "event_date", "split", "swapped", "label",
                                        "features", "row_index")
@@ -52,7 +62,7 @@ def prepare(spark: SparkSession, root: str, differential_only: bool = True) -> P
 
 def fit_preprocessor(spark: SparkSession, root: str) -> DataFrame:
     """Every model input with its fitted median, mean and scale."""
-    rows = cut_lineage(_split_rows(spark, root))
+    rows = labelled_rows(spark, root)
     pre = M.fit_preprocessor(rows.where(F.col("split") == "train"))
     return spark.createDataFrame(
         pre.rows(), "position int, source_column string, category string, median double, mean double, scale double")
@@ -93,11 +103,16 @@ def run_prepare_training_splits(spark: SparkSession, root: str, out: str) -> Pre
     """Write the model table partitioned by split, the fitted preprocessor and
     the split summary (JSON) under ``out``."""
     prep = prepare(spark, root)
+    save_prepared(prep, out)
+    return prep
+
+
+def save_prepared(prep: Prepared, out: str) -> None:
+    """Write a model table, its preprocessor and its summary under ``out``."""
     prep.table.drop("row_index").write.mode("overwrite").partitionBy("split").parquet(f"{out}/model_table")
-    spark.createDataFrame([(prep.pre.to_json(),)], "preprocessor string") \
+    prep.table.sparkSession.createDataFrame([(prep.pre.to_json(),)], "preprocessor string") \
         .write.mode("overwrite").text(f"{out}/preprocessor")
     summary(prep).coalesce(1).write.mode("overwrite").json(f"{out}/split_summary")
-    return prep
 
 
 def rank_features_by_mutual_information(spark: SparkSession, root: str, k: int = 40) -> DataFrame:
@@ -121,8 +136,6 @@ def model_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
-
-
 def load_training_splits(spark: SparkSession, out: str) -> tuple[DataFrame, M.Preprocessor]:
     """Reload a model table and its preprocessor written by
     :func:`run_prepare_training_splits`."""

@@ -128,15 +128,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     w.format(fmt).save(path)
 
 
+# Headed CSV that keeps texts to the character: a quote inside a field is doubled,
+# and fields may hold line breaks and white space at their edges.
+CSV_FORMAT = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headed UTF-8 CSV export of a raw table as text, by column name.
+    """Read a headed UTF-8 CSV export of a raw table by column name.
 
-    Heights contain double quotes, so quotes inside fields are escaped by
-    doubling them; columns are matched by header name, then conformed.
+    Columns are matched by header name, then conformed.  An export cannot tell a
+    missing text from an empty one, so both are empty.  Lines that do not fit the
+    header are an error.
     """
-    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
-    schema = SCHEMAS[name]
-    return conform(df, schema, LEGACY_ALIASES if name == "raw_bouts" else None)
+    df = spark.read.options(**CSV_FORMAT, mode="FAILFAST").csv(path)
+    table = conform(df, SCHEMAS[name], LEGACY_ALIASES if name == "raw_bouts" else None)
+    return table.na.fill("")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -7,6 +7,7 @@ import random
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
+from ringledger.operators.history import split_histories
 from ringledger.operators.running import RunningSpec, running_before
 
 
@@ -61,3 +62,11 @@ def test_hot_entity_spread_over_chunks(spark):
     ranks = sorted(r["history_rank"] for r in out.collect())
     assert ranks == list(range(1, 3001))
     assert out.where(F.col("s") != F.col("history_rank") - 1).count() == 0
+
+
+def test_histories_split_over_identities(spark):
+    rows = [("u/a", "Ann", 5), ("u/a/", "Ann", 2), ("Ann", "Ann", 1), ("u/b/", "Bo", 3), ("Bo", "Bo", 4), ("u/b//", "Bo B", 1), ("Bo B", "Bo B", 1),
+            ("u/c", "Cy", 1), ("u/d", "Cy", 1), ("Cy", "Cy", 9), ("u/e//", "Di", 2), ("Di", "Di", 1), ("Nobody", "Nobody", 1), (None, None, 7)]
+    found = split_histories(spark.createDataFrame(rows, "entity_id string, name string, n long"))
+    assert {r["fighter_url"]: (r["entity_ids"], r["n_bouts"], r["n_overlooked"]) for r in found.collect()} == {
+        "u/a": (["Ann", "u/a", "u/a/"], 8, 3), "u/b": (["Bo", "Bo B", "u/b/", "u/b//"], 9, 6), "u/e": (["Di", "u/e//"], 3, 2)}
