@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,14 @@ _NOTHING = np.uint64(0xFFFFFFFFFFFFFFFF)
 Match = tuple[str, int, float]
 
 
+class _Passage(NamedTuple):
+    start: int
+    end: int
+    common: int  # words shared with the template
+    name: str
+    containment: float
+
+
 def _step(length: int) -> int:
     """Words from one window to the next."""
     return max(1, length // 4)
@@ -106,12 +115,11 @@ class Scanner:
                 self.tables[length, j] = near, values
 
     def scan(self, run: pa.Array) -> list[list[Match]]:
-        """Per text of a run: name, first word and containment of its notices,
-        the best of each name."""
+        """Per text of a run: name, first word and containment of its notices."""
         words, bounds = T.words(run, T.ALPHANUMERIC)
-        best: list[dict[str, Match]] = [{} for _ in range(len(run))]
+        found: list[list[_Passage]] = [[] for _ in range(len(run))]
         if not len(words):
-            return [[] for _ in best]
+            return [[] for _ in found]
         row = np.repeat(np.arange(len(run)), np.diff(bounds))
         for k in {min(WORDS, n) for n in self.by_length}:
             grams = self._grams(words, bounds, row, k)
@@ -132,9 +140,10 @@ class Scanner:
                     for i in np.flatnonzero(near[value >> np.uint64(48)]).tolist():
                         for which in np.flatnonzero(values == value[i]).tolist():
                             tried.add((int(at[i]), self.by_length[length][which], length))
-            for start, which, length in sorted(tried):
-                self._verify(grams, bounds, row, start, which, length, best)
-        return [sorted(b.values(), key=lambda m: (m[1], m[0])) for b in best]
+            for (r, which, length), parts in self._around(bounds, row, tried).items():
+                for a, b in parts:
+                    found[r] += self._passages(grams[a:b], a - int(bounds[r]), which, length, k)
+        return [_apart(passages) for passages in found]
 
     @staticmethod
     def _grams(words: np.ndarray, bounds: np.ndarray, row: np.ndarray, k: int) -> np.ndarray:
@@ -146,20 +155,54 @@ class Scanner:
         out[np.arange(len(words)) + k > bounds[1:][row]] = _NOTHING
         return out
 
-    def _verify(self, grams: np.ndarray, bounds: np.ndarray, row: np.ndarray, start: int, which: int, length: int, best: list[dict[str, Match]]) -> None:
+    @staticmethod
+    def _around(bounds: np.ndarray, row: np.ndarray, tried: set[tuple[int, int, int]]) -> dict[tuple[int, int, int], list[list[int]]]:
+        """Stretches of words around the windows retrieved, by text and
+        template; those that touch are one."""
+        out: dict[tuple[int, int, int], list[list[int]]] = defaultdict(list)
+        for start, which, length in sorted(tried):
+            for r in {int(row[start]), int(row[min(start + length, len(row)) - 1])}:
+                a, b = max(int(bounds[r]), start - _step(length)), min(int(bounds[r + 1]), start + length + _step(length))
+                parts = out[r, which, length]
+                if parts and a <= parts[-1][1]:
+                    parts[-1][1] = max(b, parts[-1][1])
+                else:
+                    parts.append([a, b])
+        return out
+
+    def _passages(self, grams: np.ndarray, first: int, which: int, length: int, k: int) -> Iterator[_Passage]:
+        """All passages, overlapping ones too, that contain enough of a template."""
         name, own = self.own[which]
-        for r in {int(row[start]), int(row[min(start + length, len(row)) - 1])}:
-            a, b = max(bounds[r], start - _step(length)), min(bounds[r + 1], start + length + _step(length))
-            inside = np.isin(grams[a:b], own)
-            share = len(np.unique(grams[a:b][inside])) / len(own)
-            if share >= CONTAINED and share > best[r].get(name, ("", 0, 0.0))[2]:
-                best[r][name] = (name, int(a - bounds[r] + inside.argmax()), share)
+        at = np.flatnonzero(np.isin(grams, own))
+        kinds, places = np.searchsorted(own, grams[at]).tolist(), at.tolist()
+        for i, start in enumerate(places):
+            seen: set[int] = set()
+            for kind, place in zip(kinds[i:i + length + 2 * _step(length)], places[i:i + length + 2 * _step(length)]):
+                if place - start >= length + 2 * _step(length) or len(seen) == len(own):
+                    break
+                if kind not in seen:
+                    seen.add(kind)
+                    if len(seen) / len(own) >= CONTAINED:
+                        yield _Passage(first + start, first + place + k, len(seen) + k - 1, name, len(seen) / len(own))
+
+
+def _apart(passages: list[_Passage]) -> list[Match]:
+    """Of passages that overlap, the one with the most words of its template,
+    then the shortest; in order of their place."""
+    kept = []
+    taken = np.zeros(max((p.end for p in passages), default=0), bool)
+    for p in sorted(passages, key=lambda p: (-p.common, p.end - p.start, p.start, p.name)):
+        if not taken[p.start:p.end].any():
+            taken[p.start:p.end] = True
+            kept.append((p.name, p.start, p.containment))
+    return sorted(kept, key=lambda m: m[1])
 
 
 def licence_notices(text: Column | str, templates: Mapping[str, list[str]] = TEMPLATES) -> Column:
     """Notices in a text: name of the template, place (its first word found,
-    from 0) and containment (share of the template's shingles), the best of
-    each name, in order of their place.  Null and empty texts have none."""
+    from 0) and containment (share of the template's shingles), in order of
+    their place.  A licence named several times has as many notices; of
+    notices that overlap, the best counts.  Null and empty texts have none."""
 
     @F.arrow_udf("array<struct<name: string, place: int, containment: double>>")
     def notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -175,6 +218,7 @@ def licence_notices(text: Column | str, templates: Mapping[str, list[str]] = TEM
 
 def scan_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices of all documents of a folder: doc_id, n_notices,
-    licences (names, comma-separated, in order of their place) and notices."""
+    licences (distinct names, comma-separated, in order of their first place)
+    and notices."""
     found = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", licence_notices("text").alias("notices"))
-    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_join("notices.name", ",").alias("licences"), "notices")
+    return found.select("doc_id", F.size("notices").cast("long").alias("n_notices"), F.array_join(F.array_distinct("notices.name"), ",").alias("licences"), "notices")

@@ -4,7 +4,7 @@ import pyarrow as pa
 
 from ringledger.llm import text as T
 from ringledger.llm.licences import TEMPLATES, Scanner, licence_notices
-from tests.llm.samples import documents, odd_texts, prose
+from tests.llm.samples import documents, odd_texts, prose, words
 
 
 def scan(texts):
@@ -31,6 +31,16 @@ def test_edited_notice_and_unrelated_text():
     assert scan([prose(random.Random(1), 5000), "released under the moon license"]) == [[], []]
 
 
+def test_every_notice_of_a_licence_is_returned():
+    rng = random.Random(3)
+    long, short = TEMPLATES["MIT"][-1], TEMPLATES["MIT"][0]
+    parts = [long, prose(rng, 300), long, long.replace("Permission is", "Permission was"), long, short, short, prose(rng, 7), short]
+    places = [sum(len(words(p, "[^\\W_]+")) for p in parts[:i]) for i in range(len(parts))]
+    found = scan([" ".join(parts)])[0]
+    assert [m[0] for m in found] == ["MIT"] * 7
+    assert [m[1] for m in found] == [places[0], places[2], places[3] + 2, places[4], places[5], places[6], places[8]]
+
+
 def test_columns_and_odd_texts(spark):
     rows = documents(spark, odd_texts()).select(licence_notices("text").alias("n")).collect()
     assert [r["n"] for r in rows] == [[]] * 10
