@@ -7,6 +7,10 @@ window equals the template's with a probability known in advance.  As many
 values (bands of one row) are compared as it takes to miss a notice with a
 chance of at most :data:`MISSED`.  A template retrieved this way counts only if
 the words around the window contain at least :data:`CONTAINED` of its shingles.
+
+Licences of one family differ in a name or a version only.  So what is found of
+a template must also hold words that tell it from each similar template of
+another licence.
 """
 
 from __future__ import annotations
@@ -28,6 +32,9 @@ WORDS = 5  # words in a shingle; a shorter template is one shingle
 CONTAINED = 0.8
 MISSED = 1e-4
 
+_GNU = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} License as "
+        "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+
 # Short notices and characteristic passages of common licences.
 TEMPLATES: dict[str, list[str]] = {
     "MIT": [
@@ -40,12 +47,18 @@ TEMPLATES: dict[str, list[str]] = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
+        "the License. You may obtain a copy of the License at",
     ],
-    "GPL-3.0": [
-        "licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "ECL-2.0": [
+        "Licensed under the Educational Community License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at",
     ],
+    **{name: [f"licensed under the GNU {kind} License, version {version}.", _GNU.format(kind=kind, version=version)]
+       for name, kind, version in (
+           ("GPL-1.0", "General Public", "1"), ("GPL-2.0", "General Public", "2"), ("GPL-3.0", "General Public", "3"),
+           ("LGPL-2.0", "Library General Public", "2"), ("LGPL-2.1", "Lesser General Public", "2.1"),
+           ("LGPL-3.0", "Lesser General Public", "3"), ("AGPL-3.0", "Affero General Public", "3"))},
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
@@ -53,6 +66,10 @@ TEMPLATES: dict[str, list[str]] = {
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ],
+    "MPL-1.1": [
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this "
+        "file except in compliance with the License. You may obtain a copy of the License at",
+    ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
@@ -106,6 +123,7 @@ class Scanner:
                 if len(words):
                     self.by_length[len(words)].append(len(self.own))
                     self.own.append((name, np.unique(T.shingles(words, bounds, min(WORDS, len(words)))[0])))
+        self.telling = [self._telling(name, own) for name, own in self.own]
         self.tables = {}
         for length, which in self.by_length.items():
             for j in range(bands(length)):
@@ -114,6 +132,12 @@ class Scanner:
                 near[values >> np.uint64(48)] = True
                 self.tables[length, j] = near, values
 
+    def _telling(self, name: str, own: np.ndarray) -> list[set[int]]:
+        """For each template of another licence that holds enough of this one
+        to be taken for it: the places in ``own`` of the shingles it lacks."""
+        lacking = [np.flatnonzero(~np.isin(own, other)) for other_name, other in self.own if other_name != name]
+        return [set(x.tolist()) for x in lacking if 0 < len(x) <= (1 - CONTAINED) * len(own) + 1e-9]
+
     def scan(self, run: pa.Array) -> list[list[Match]]:
         """Per text of a run: name, first word and containment of its notices."""
         words, bounds = T.words(run, T.ALPHANUMERIC)
@@ -182,7 +206,7 @@ class Scanner:
                     break
                 if kind not in seen:
                     seen.add(kind)
-                    if len(seen) / len(own) >= CONTAINED:
+                    if len(seen) / len(own) >= CONTAINED and all(seen & telling for telling in self.telling[which]):
                         yield _Passage(first + start, first + place + k, len(seen) + k - 1, name, len(seen) / len(own))
 
 

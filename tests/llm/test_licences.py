@@ -41,6 +41,24 @@ def test_every_notice_of_a_licence_is_returned():
     assert [m[1] for m in found] == [places[0], places[2], places[3] + 2, places[4], places[5], places[6], places[8]]
 
 
+def test_name_and_version_decide_between_similar_licences():
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published "
+              "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    short = "It is licensed under the GNU {} License, version {}."
+    cases = [("General Public", "2", ["GPL-2.0"]), ("General Public", "3", ["GPL-3.0"]), ("Lesser General Public", "2.1", ["LGPL-2.1"]),
+             ("Lesser General Public", "3", ["LGPL-3.0"]), ("Affero General Public", "3", ["AGPL-3.0"]), ("General Public", "9", [])]
+    for kind, version, names in cases:
+        texts = [short.format(kind, version), header.format("program", kind, version), header.format("library", kind, version)]
+        assert [[m[0] for m in ms] for ms in scan(texts)] == [names] * 3, (kind, version)
+
+
+def test_a_passage_that_licences_share_goes_to_the_one_named():
+    rest = "(the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"
+    texts = [f"Licensed under the Apache License, Version 2.0 {rest}", f"Licensed under the Educational Community License, Version 2.0 {rest}",
+             f"The contents of this file are subject to the Mozilla Public License Version 1.1 {rest}"]
+    assert [[m[0] for m in ms] for ms in scan(texts)] == [["Apache-2.0"], ["ECL-2.0"], ["MPL-1.1"]]
+
+
 def test_columns_and_odd_texts(spark):
     rows = documents(spark, odd_texts()).select(licence_notices("text").alias("n")).collect()
     assert [r["n"] for r in rows] == [[]] * 10
