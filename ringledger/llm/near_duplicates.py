@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ringledger.llm import text as T
 from ringledger.llm.components import connected_components
-from ringledger.session import cut_lineage, ship_package
+from ringledger.session import cut_lineage, number_rows, ship_package
 
 COORDINATES = 32
 MISSED = 1e-6  # accepted chance that a pair just at the threshold agrees in too few places
@@ -219,9 +219,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, k: int = 5) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, k: int = 5) -> DataFrame:
-    """The documents, with all their columns, without those that a near
-    duplicate of smaller doc_id stands for."""
-    return docs.join(near_duplicates(docs, similarity, k).filter("not kept and doc_id is not null").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents, with all their columns, but of each group of near
+    duplicates only the row of smallest doc_id.  Every row counts by itself:
+    rows may share a doc_id, and one without doc_id stays only where its group
+    has no row with one."""
+    rows = number_rows(docs, "_row")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), similarity, k).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

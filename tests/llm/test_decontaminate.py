@@ -42,6 +42,13 @@ def test_filter_keeps_clean_documents_and_columns(spark):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
 
 
+def test_filter_judges_rows_without_or_with_a_shared_id(spark):
+    passage = prose(random.Random(4), 12)
+    docs = spark.createDataFrame([(None, f"x {passage}"), (None, "clean"), (1, passage), (1, "clean too")], "doc_id long, text string")
+    kept = drop_contaminated(docs, spark.createDataFrame([("a", passage)], "item_id string, text string"))
+    assert sorted(r["text"] for r in kept.collect()) == ["clean", "clean too"]
+
+
 def test_empty_benchmark(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [r["n_hit"] for r in find_contamination(documents(spark, ["a b", None]), none).collect()] == [0, 0]

@@ -43,6 +43,13 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3, 4]
 
 
+def test_rows_without_or_with_a_shared_id_are_copies_too(spark):
+    one, two, three = "a b c d e f", "g h i j k l", "m n o p q r"
+    rows = [(None, one), (7, one), (3, one), (3, one), (None, one), (None, two), (None, two), (3, three), (None, None), (None, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, one), (None, two), (3, three), (None, None), (None, None)], key=str)
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
