@@ -24,7 +24,8 @@ ALPHANUMERIC = np.zeros(256, bool)  # ASCII digits and letters, and every non-AS
 ALPHANUMERIC[0x30:0x3A] = ALPHANUMERIC[0x41:0x5B] = ALPHANUMERIC[0x61:0x7B] = ALPHANUMERIC[0x80:] = True
 
 _CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_CODES[0x41:0x5B] = _CODES[0x61:0x7B]  # A-Z count as a-z
+_FOLDED = _CODES.copy()
+_FOLDED[0x41:0x5B] = _CODES[0x61:0x7B]  # A-Z count as a-z
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,6 +70,12 @@ def words(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ``inside`` says for each of the 256 byte values whether it is part of a
     word.  A-Z are lower-cased.
     """
+    return located_words(texts, inside)[:2]
+
+
+def located_words(texts: pa.Array, inside: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`words`, and where each word starts in the run's bytes.
+    Without ``fold``, A-Z differ from a-z."""
     data, ends = as_bytes(texts)
     part = inside[data]
     first = part.copy()
@@ -77,13 +84,13 @@ def words(texts: pa.Array, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first[rows] = part[rows]
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64), starts
     place = np.arange(len(data))
     place -= np.maximum.accumulate(np.where(first, place, 0))
     place[~part] = 0
-    value = _CODES[data] * powers(int(place.max()) + 1)[place]
+    value = (_FOLDED if fold else _CODES)[data] * powers(int(place.max()) + 1)[place]
     value[~part] = 0
-    return mix(np.add.reduceat(value, starts)), np.searchsorted(starts, ends)
+    return mix(np.add.reduceat(value, starts)), np.searchsorted(starts, ends), starts
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
