@@ -6,9 +6,10 @@
   chunk that owns their first word and are counted once.
 * Distinct chunks and their frequencies form the dictionary.  Phrases are
   counted inside distinct chunks and weighted by frequency.
-* Pairs of words are counted first, by hash.  Longer phrases are only written
-  out where all their pairs are frequent.  That filter is a bitmap of fixed size:
-  when it fills up, more is written out, and the counts stay exact.
+* Words are counted first, by hash, then pairs of frequent words.  Longer phrases
+  are only written out where all their pairs are frequent.  Both filters are
+  bitmaps of fixed size: when they fill up, more is written out, and the counts
+  stay exact.
 
 Phrases are then scored by how much more often their words stand together than
 apart, with whole-number arithmetic.
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from ringledger.session import cut_lineage, ship_package
 TRIGGER = 32  # chunks own about this many words
 MOST = 256  # and never more than this
 WORDS = 4  # longest phrase
-FILTER_BITS = 28  # size of the bitmap of frequent pairs: 32 MB
+FILTER_BITS = 28  # size of the bitmaps of frequent words and pairs: 32 MB each
 SALT = 64  # parts in which a group's best rows are first picked
 
 PIECE_END = np.zeros(256, bool)  # ends a piece of text; no phrase crosses it
@@ -105,8 +107,8 @@ def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Batches of the dictionary, several at a time, as words: group by row, the
-    run, its tokens, each word's row, weight (0 outside the own words) and the
-    hash of the pair that starts there."""
+    run, its tokens, each word's row, weight (0 outside the own words), and the
+    hashes by group of the word and of the pair that starts there."""
     def large() -> Iterator[pa.Table]:
         held, size = [], 0
         for batch in batches:
@@ -127,27 +129,37 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             row = at + np.repeat(np.arange(len(run)), np.diff(bounds))
             place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
             weight = np.where(place < own[row], n[row], 0)
-            salt = _group_hashes(groups)[row]
-            pair = T.mix(hashes * _BASE + np.append(hashes[1:], np.uint64(0)) + salt)
-            yield groups, run, tokens, row, weight, salt, pair
+            word = T.mix(hashes + _group_hashes(groups)[row])
+            yield groups, run, tokens, row, weight, word, T.mix(word * _BASE + np.append(hashes[1:], np.uint64(0)))
 
 
-def _frequent_pairs(chunks: DataFrame, least: int) -> np.ndarray:
-    """Bitmap of the hashes of all pairs of words that occur ``least`` times."""
+def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the first bits of each hash are set in a bitmap."""
+    place = (hashes >> np.uint64(59 - len(bitmap).bit_length())).astype(np.int64)
+    return (bitmap[place >> 6] >> (place & 63)) & 1 == 1
+
+
+def _frequent(chunks: DataFrame, least: int, words: Broadcast | None = None) -> Broadcast:
+    """Bitmap of the hashes of all words that occur ``least`` times or, given
+    the bitmap of these, of all pairs of them that do."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, (*_, following), _, weight, _, pair in _occurrences(batches):
-            real = (following > 0) & (weight > 0)
-            keys, _, sums = _sums(pair[real], weight[real])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums)], ["pair", "n"])
-
-    place = F.shiftrightunsigned("pair", 64 - FILTER_BITS)
-    words = (chunks.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-             .groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(pair, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")))
+        for _, _, (*_, following), _, weight, word, pair in _occurrences(batches):
+            own, keys = weight > 0, word
+            if words is not None:
+                common = _holds(words.value, word)
+                own, keys = own & (following > 0) & common & np.append(common[1:], False), pair
+            keys, _, sums = _sums(keys[own], weight[own])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums)], ["key", "n"])
+
+    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
+    bits = (chunks.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+            .select(F.shiftright(place, 6).cast("int").alias("at"), (place % 64).cast("int").alias("bit"))
+            .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
     bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    found = words.toArrow()  # at most as many rows as the bitmap has words
-    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return bitmap
+    found = bits.toArrow()  # at most as many rows as the bitmap has numbers
+    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return chunks.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def count_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -156,15 +168,15 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     phrase of no words counts all words of the group, however few."""
     ship_package(docs.sparkSession)
     chunks = cut_lineage(dictionary(docs))
-    bitmap = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(chunks, least))
+    words = _frequent(chunks, least)
+    pairs = _frequent(chunks, least, words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups, run, (data, hashes, _, starts, following), row, weight, salt, pair in _occurrences(batches):
+        for groups, run, (data, hashes, _, starts, following), row, weight, key, pair in _occurrences(batches):
             whole, gaps = data.tobytes(), np.flatnonzero(np.append(~INSIDE[data], True))
             edges = T.as_bytes(run)[1]
-            place = (pair >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            frequent = (bitmap.value[place >> 6] >> (place & 63)) & 1 == 1
-            possible, key = weight > 0, T.mix(hashes + salt)
+            frequent = _holds(pairs.value, pair)
+            possible = (weight > 0) & _holds(words.value, key)
             for size in range(1, WORDS + 1):
                 if size > 1:
                     step = size - 2  # the pair that the phrase's last word ends
@@ -177,7 +189,7 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
                 ends = np.minimum(gaps[np.searchsorted(gaps, starts[last])], edges[np.searchsorted(edges, starts[last], "right")]) if len(first) else first
                 texts = [b" ".join(whole[a:b].split()) for a, b in zip(starts[first].tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays([groups.take(pa.array(row[first])), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(np.full(len(first), size, np.int32)), pa.array(sums)], ["grp", "phrase", "size", "n"])
-            keys, one, sums = _sums(salt, weight)
+            _, one, sums = _sums(_group_hashes(groups)[row], weight)
             yield pa.RecordBatch.from_arrays([groups.take(pa.array(row[one])), pa.array([""] * len(one), pa.string()), pa.array(np.zeros(len(one), np.int32)), pa.array(sums)], ["grp", "phrase", "size", "n"])
 
     return (chunks.mapInArrow(count, "grp string, phrase string, size int, n long").groupBy("grp", "phrase", "size").agg(F.sum("n").alias("n"))
