@@ -19,6 +19,12 @@ from ringledger import spec
 from ringledger.session import ship_package
 from ringledger.sources import pages as PG
 
+# A date as listings write it; white space and digits of any script.
+LISTED_DATE = (r"(?iU)(?:january|february|march|april|may|june|july|august|september|october|november|december)"
+               r"\s+\d{1,2},?\s*\d{4}")
+# Words in a result and the outcome that they mean; the first that occurs decides.
+OUTCOME_WORDS = (("draw", "draw"), ("nc", "nc"), ("no contest", "nc"), ("dq", "dq"), ("disqualif", "dq"), ("win", "win"), ("loss", "loss"))
+
 _S, _I, _L = T.StringType(), T.IntegerType(), T.LongType()
 
 
@@ -27,12 +33,10 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 SCHEMAS: dict[str, T.StructType] = {
-    "extract_events": _schema(("page_id", _L), ("position", _I), ("event_url", _S),
-                              ("event_name", _S), ("event_date", _S), ("event_location", _S)),
-    "extract_bout_results": _schema(
-        ("page_id", _L), ("event_url", _S), ("bout_url", _S), ("outcome", _S),
-        ("fighter_1", _S), ("fighter_2", _S), ("fighter_1_url", _S), ("fighter_2_url", _S),
-        ("winner", _S), ("weight_class", _S), ("method", _S), ("round", _S), ("time", _S)),
+    "extract_table_rows": _schema(("page_id", _L), ("url", _S), ("rows", T.ArrayType(_schema(
+        ("heading", T.BooleanType()),
+        ("links", T.ArrayType(_schema(("href", _S), ("url", _S), ("text", _S)))),
+        ("cells", T.ArrayType(_schema(("text", _S), ("pieces", _S)))))))),
     "extract_bout_header": _schema(("page_id", _L), ("url", _S), ("referee", _S),
                                    ("number_of_rounds", _S)),
     "extract_round_totals": _schema(
@@ -59,8 +63,7 @@ SCHEMAS: dict[str, T.StructType] = {
 def _prefilter(kind: str) -> Column:
     html, url = F.col("html"), F.col("url")
     return {
-        "extract_events": html.contains("event-details"),
-        "extract_bout_results": html.contains("fight-details"),
+        "extract_table_rows": html.contains("event-details") | html.contains("fight-details"),
         "extract_bout_header": html.contains(PG.STAT_TABLE),
         "extract_round_totals": html.contains(PG.STAT_TABLE),
         "extract_round_breakdown": html.contains(PG.STAT_TABLE),
@@ -97,6 +100,41 @@ def extract(pages: DataFrame, kind: str) -> DataFrame:
     return src.mapInPandas(_runner(kind), SCHEMAS[kind])
 
 
+def _linked(row: Column, part: str) -> Column:
+    return F.filter(row["links"], lambda link: link["href"].contains(part))
+
+
+def listed_events(pages: DataFrame) -> DataFrame:
+    """Events of listing pages: a table row with a named link to an event is
+    one.  Rows are numbered within their page, which needs no shuffle."""
+    named = lambda row: F.filter(_linked(row, "event-details"), lambda link: link["text"] != "")
+    rows = extract(pages.where(F.col("html").contains("event-details")), "extract_table_rows")
+    events = rows.select("page_id", F.posexplode(F.filter("rows", lambda row: F.size(named(row)) > 0)).alias("position", "row"))
+    cell = lambda n, field: F.coalesce(F.get(F.col("row.cells"), F.lit(n))[field], F.lit(""))
+    return events.select("page_id", (F.col("position") + 1).alias("position"), F.get(named(F.col("row")), F.lit(0)).alias("link"),
+                         F.regexp_extract(cell(0, "pieces"), LISTED_DATE, 0).alias("event_date"), cell(1, "text").alias("event_location")) \
+        .select("page_id", "position", F.col("link.url").alias("event_url"), F.col("link.text").alias("event_name"), "event_date", "event_location")
+
+
+def bout_results(pages: DataFrame) -> DataFrame:
+    """Bouts of event result pages: a table row with an outcome that links to
+    the bout and with two named fighters is one."""
+    rows = extract(pages.where(F.col("html").contains("fight-details")), "extract_table_rows")
+    bouts = rows.select("page_id", F.col("url").alias("event_url"), F.explode("rows").alias("row")).where(~F.col("row.heading"))
+    said = F.lower(F.col("bout.text"))
+    outcome = F.coalesce(*[F.when(said.contains(word), F.lit(name)) for word, name in OUTCOME_WORDS])
+    named = bouts.select("page_id", "event_url", F.col("row.cells").alias("cells"), F.get(_linked(F.col("row"), "fight-details"), F.lit(0)).alias("bout"),
+                         F.slice(_linked(F.col("row"), "fighter-details"), 1, 2).alias("fighters")) \
+        .withColumn("outcome", outcome).where(F.col("outcome").isNotNull() & (F.size(F.filter("fighters", lambda f: f["text"] != "")) == 2))
+    side = lambda n, field: F.col("fighters")[n][field]
+    cell = lambda n, field="text": F.when(F.size("cells") >= 10, F.col("cells")[n][field]).otherwise("")
+    return named.select(
+        "page_id", "event_url", F.col("bout.url").alias("bout_url"), "outcome", side(0, "text").alias("fighter_1"), side(1, "text").alias("fighter_2"),
+        side(0, "url").alias("fighter_1_url"), side(1, "url").alias("fighter_2_url"),
+        F.when(F.col("outcome") == "win", side(0, "text")).when(F.col("outcome") == "loss", side(1, "text")).otherwise("").alias("winner"),
+        cell(6).alias("weight_class"), cell(7, "pieces").alias("method"), cell(8).alias("round"), cell(9).alias("time"))
+
+
 def bout_details(pages: DataFrame) -> DataFrame:
     """Header and per-side totals of every detail page (zeros without rounds)."""
     return extract(pages, "extract_bout_details").groupBy("page_id", "url", "side").agg(

@@ -37,8 +37,16 @@ def _kind(kind: str):
     return job
 
 
-extract_events = _kind("extract_events")
-extract_bout_results = _kind("extract_bout_results")
+def extract_events(spark: SparkSession, root: str) -> DataFrame:
+    """Events on every stored page."""
+    return X.listed_events(read_table(spark, root, "web_pages"))
+
+
+def extract_bout_results(spark: SparkSession, root: str) -> DataFrame:
+    """Results of bouts on every stored page."""
+    return X.bout_results(read_table(spark, root, "web_pages"))
+
+
 extract_bout_header = _kind("extract_bout_header")
 extract_round_totals = _kind("extract_round_totals")
 extract_round_breakdown = _kind("extract_round_breakdown")
@@ -47,7 +55,7 @@ extract_profiles = _kind("extract_profiles")
 
 
 def upcoming_events(p: DataFrame) -> DataFrame:
-    return X.extract(p.where(F.col("url").contains("events/upcoming")), "extract_events")
+    return X.listed_events(p.where(F.col("url").contains("events/upcoming")))
 
 
 def _card_pages(p: DataFrame) -> DataFrame:
@@ -72,7 +80,7 @@ def watermark(raw: DataFrame):
 
 def completed_events(p: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Every listing of a completed event with a known date not after ``as_of``."""
-    listed = X.extract(p.where(F.col("url").contains("events/completed")), "extract_events")
+    listed = X.listed_events(p.where(F.col("url").contains("events/completed")))
     return listed.withColumn("date", parse_event_date("event_date")).where(F.col("date") <= F.to_date(F.lit(as_of)))
 
 
@@ -139,8 +147,7 @@ def export_raw_counts(spark: SparkSession, root: str) -> DataFrame:
 def completed_event_rows(p: DataFrame, raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """New raw bout rows (text, raw layout) from the pages of new events."""
     events = new_events(p, raw, as_of)
-    results = X.extract(look_up(p, events.select("event_url")),
-                        "extract_bout_results")
+    results = X.bout_results(look_up(p, events.select("event_url")))
     bouts = results.join(events.select("event_url", "event_name", "event_date", "event_location"),
                          "event_url")
     detail_pages = look_up(p, bouts.select("bout_url"))

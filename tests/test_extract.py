@@ -47,7 +47,7 @@ def test_events_round_trip(spark):
               (f"{BASE}/event-details/e2", "Second Card", "July 5 2026", "Stonefield")]
     pages = _pages(spark, [(f"{BASE}/statistics/events/completed", _event_list(events))])
     got = [(r["event_url"], r["event_name"], r["event_date"], r["event_location"])
-           for r in X.extract(pages, "extract_events").orderBy("position").collect()]
+           for r in X.listed_events(pages).orderBy("position").collect()]
     assert got == events
 
 
@@ -59,7 +59,7 @@ def test_results_round_trip_with_relative_links(spark):
              (f"{BASE}/fight-details/b3", "next", "Eve Up", f"{BASE}/fighter-details/e5", "Fay Up",
               f"{BASE}/fighter-details/f6", "Flyweight", "", "", "")]
     pages = _pages(spark, [(f"{BASE}/event-details/e1", _results(bouts))])
-    got = {r["bout_url"]: r for r in X.extract(pages, "extract_bout_results").collect()}
+    got = {r["bout_url"]: r for r in X.bout_results(pages).collect()}
     assert set(got) == {f"{BASE}/fight-details/b1", f"{BASE}/fight-details/b2"}
     b1 = got[f"{BASE}/fight-details/b1"]
     assert (b1["winner"], b1["fighter_1_url"], b1["method"], b1["round"], b1["time"]) == (
