@@ -143,7 +143,7 @@ def split_histories(identities: DataFrame) -> DataFrame:
         (F.sum("n") - F.coalesce(used, F.lit(0))).alias("n_overlooked")).where(F.size("entity_ids") > 1)
 
 
-def _record_spec(weight: Column | None) -> RunningSpec:
+def record_spec(weight: Column | None) -> RunningSpec:
     r = F.col("result")
     ft = F.col("finish_type")
     win = r == "win"
@@ -186,8 +186,8 @@ def _modal_from_counts() -> Column:
     return F.array_max(F.array(*cands)).getField("w")
 
 
-def _run(long: DataFrame, rs: RunningSpec) -> DataFrame:
-    return running_before(long, "entity_id", "event_date", "seq", "row_key", rs)
+def _run(long: DataFrame, rs: RunningSpec, carried: DataFrame | None = None) -> DataFrame:
+    return running_before(long, "entity_id", "event_date", "seq", "row_key", rs, carried=carried)
 
 
 def effective_weight(long: DataFrame, inferred: DataFrame | None) -> DataFrame:
@@ -200,7 +200,7 @@ def effective_weight(long: DataFrame, inferred: DataFrame | None) -> DataFrame:
             .drop("inferred_lbs"))
 
 
-def infer_catchweights(long: DataFrame) -> DataFrame:
+def infer_catchweights(long: DataFrame, carried: DataFrame | None = None) -> DataFrame:
     """Resolve catch and open-weight bouts to a standard weight.
 
     A bout needing inference (no standard weight, catch marker) takes side
@@ -217,13 +217,16 @@ def infer_catchweights(long: DataFrame) -> DataFrame:
     of the same entity contribute.  Every pass settles the earliest bouts that
     were still open, so the passes end by themselves.
 
+    ``carried`` holds totals of earlier histories (:mod:`ringledger.operators.totals`).
     Returns one row per such bout row: seq, bout_url, row_key, inferred_lbs.
     """
+    if carried is not None:
+        carried = carried.select("_ekey", "_n", *[F.col(f"_w{kind}_{w}").alias(f"_b{kind}_{w}") for kind in "cf" for w in WEIGHTS])
     narrow = long.select("row_key", "seq", "bout_url", "side", "entity_id", "event_date",
                          "weight_lbs", "is_catch")
     base = _run(narrow, RunningSpec(
         sums={f"_bc_{w}": F.coalesce(F.col("weight_lbs") == w, F.lit(False)).cast("int") for w in WEIGHTS},
-        first_rank={f"_bf_{w}": F.coalesce(F.col("weight_lbs") == w, F.lit(False)) for w in WEIGHTS}))
+        first_rank={f"_bf_{w}": F.coalesce(F.col("weight_lbs") == w, F.lit(False)) for w in WEIGHTS}), carried)
     needs = F.col("weight_lbs").isNull() & F.col("is_catch")
     catch = cut_lineage(base.where(needs))
     current = None
@@ -270,7 +273,7 @@ def career_history(long: DataFrame, inferred: DataFrame | None = None,
     earlier weight using inferred catch weights.
     """
     base = effective_weight(long, inferred) if with_weights else long
-    rs = _record_spec(F.col("eff_weight") if with_weights else None)
+    rs = record_spec(F.col("eff_weight") if with_weights else None)
     hist = _run(base, rs)
     cols = [
         "*",

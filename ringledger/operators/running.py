@@ -42,6 +42,11 @@ def history_chunk(date: Column, seq: Column) -> Column:
         .otherwise(F.lit(_UNDATED_BASE) + F.floor(seq / F.lit(UNDATED_BLOCK)))
 
 
+def entity_key(entity: str = "entity_id") -> Column:
+    """An entity's key in joins and groups: never null."""
+    return F.coalesce(F.col(entity), F.lit(NULL_ENTITY))
+
+
 @dataclass
 class RunningSpec:
     """What to accumulate.
@@ -62,14 +67,19 @@ class RunningSpec:
 
 
 def running_before(df: DataFrame, entity: str, date: str, seq: str, tiebreak: str,
-                   rs: RunningSpec, rank_name: str = "history_rank") -> DataFrame:
+                   rs: RunningSpec, rank_name: str = "history_rank", carried: DataFrame | None = None) -> DataFrame:
     """Add ``rank_name`` (1-based position in the entity's history ordered by
     date with nulls last, then ``seq``, then ``tiebreak``) and, for every
-    entry of ``rs``, its value over the strictly earlier rows."""
+    entry of ``rs``, its value over the strictly earlier rows.
+
+    ``carried`` sums up histories that come before all rows of ``df``: per
+    entity (column ``_ekey``) its number of rows ``_n`` and the value of every
+    entry of ``rs`` under its name.
+    """
     ek = "_ekey"
     base = df.select(
         "*",
-        F.coalesce(F.col(entity), F.lit(NULL_ENTITY)).alias(ek),
+        entity_key(entity).alias(ek),
         history_chunk(F.col(date), F.col(seq)).alias("_chunk"),
         *[c.cast("long").alias(f"_v_{k}") for k, c in rs.sums.items()],
         *[c.alias(f"_c_{k}") for k, c in rs.last_rank.items()],
@@ -100,6 +110,10 @@ def running_before(df: DataFrame, entity: str, date: str, seq: str, tiebreak: st
         *[F.min(F.when(F.col(f"_d_{k}"), F.col("_lrn"))).alias(f"_tn_{k}") for k in rs.first_rank],
         *[F.min(f"_u_{k}").alias(f"_tu_{k}") for k in rs.mins],
     )
+    if carried is not None:
+        chunks = chunks.unionByName(carried.select(
+            ek, F.lit(-1).cast("long").alias("_chunk"), "_n", *[F.col(k).alias(f"_t_{k}") for k in rs.sums], *[F.col(k).alias(f"_tm_{k}") for k in rs.last_rank],
+            *[F.col(k).alias(f"_tn_{k}") for k in rs.first_rank], *[F.col(k).alias(f"_tu_{k}") for k in rs.mins]))
     outer = Window.partitionBy(ek).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
         ek, "_chunk", *[f"_tm_{k}" for k in rs.last_rank], *[f"_tn_{k}" for k in rs.first_rank],

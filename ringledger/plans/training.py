@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringledger.operators import modeling as M
 from ringledger.plans import history as J
-from ringledger.session import checkpoint_dir, cut_lineage
+from ringledger.session import cut_lineage
 
 
 def balance_sides(spark: SparkSession, root: str) -> DataFrame:
@@ -129,10 +129,9 @@ def model_dir(spark: SparkSession, name: str) -> str:
     """The folder of a saved model.
 
     Models lie in the shared folder that the setting ``spark.ringledger.models``
-    names, where later sessions find them; without it, beside the checkpoints of
-    this session.
+    names or, without it, in the session's warehouse, so later sessions find them.
     """
-    base = spark.conf.get("spark.ringledger.models", None) or f"{checkpoint_dir(spark).rstrip('/')}/models"
+    base = spark.conf.get("spark.ringledger.models", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ringledger-models"
     return f"{base.rstrip('/')}/{name}"
 
 

@@ -1,11 +1,14 @@
 """Streaming ingestion: arrival order, duplicates and restarts (rows are made up)."""
 
 import datetime as dt
+import random
 
-from pyspark.sql import functions as F
-
-from ringledger.sources.tables import SCHEMAS, conform
+from ringledger.operators.bouts import clean_bouts
+from ringledger.operators.features import entity_snapshot
+from ringledger.plans import history
+from ringledger.sources.tables import SCHEMAS, conform, with_row_key
 from ringledger.streaming import ingest as SI
+from ringledger.streaming import state as SS
 
 
 def _bouts(spark, rows):
@@ -25,6 +28,10 @@ def test_insert_only_keeps_earliest_across_restarts(spark, tmp_path):
         _bouts(spark, rows).write.mode("overwrite").parquet(f"{landing}/arrival={i}")
         SI.ingest_bouts(spark, landing, target, ckpt)
     SI.ingest_bouts(spark, landing, target, ckpt)  # a restart with nothing new adds nothing
+    stored = SI.stored_keys(spark, target, "bout_url", SCHEMAS["raw_bouts"], spark.createDataFrame([("b2",), ("b9",)], "bout_url string"))
+    assert {r[0] for r in stored.collect()} & {"b2", "b9"} == {"b2"}
+    plan = stored._jdf.queryExecution().toString()
+    assert "PartitionFilters: [bucket" in plan and "PushedFilters: [In(bout_url" in plan  # other buckets are not read
     got = {r["bout_url"]: (r["seq"], r["event_date"]) for r in spark.read.parquet(target).collect()}
     assert got == {"b1": (1, "first"), "b2": (2, "first"), "b3": (4, "first"), "b0": (6, "late event")}
 
@@ -41,3 +48,47 @@ def test_profiles_skip_blank_names_and_never_update(spark, tmp_path):
     SI.ingest_profiles(spark, landing, target, ckpt)
     got = {r["fighter_url"]: (r["seq"], r["weight"]) for r in spark.read.parquet(target).collect()}
     assert got == {"u1": (3, "155"), "u2": (2, "170")}
+
+
+def _card(rng, seq):
+    """A made-up bout: few fighters, many catch weights, repeated and undated rows."""
+    a, b = rng.sample("ABCDEFG", 2)
+    date = rng.choice([f"March {rng.randint(1, 28):02d}, 20{rng.randint(10, 25)}"] * 9 + [""])
+    return {"seq": seq, "ingested_at": dt.datetime(2026, 1, 1), "bout_url": f"b{seq}", "event_url": "e", "event_date": date,
+            "fighter_1": a, "fighter_2": b, "fighter_1_url": f"u/{a}", "fighter_2_url": "" if b == "G" else f"u/{b}", "winner": rng.choice([a, a, b, ""]),
+            "weight_class": rng.choice(["Lightweight", "Flyweight", "Catch Weight", "Open Weight", "unknown"]),
+            "method": rng.choice(["U-DEC", "KO/TKO Punch", "SUB Choke", "CNC"]), "round": "2", "time": "3:10", "number_of_rounds": "3", "fighter1_sig_str": "5 of 9"}
+
+
+def _written(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_state_equals_the_snapshot_whatever_the_order_of_arrival(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SS, "FULL_EVERY", 1)
+    rng = random.Random(3)
+    rows = [_card(rng, i) for i in range(90)]
+    rows.insert(60, rows[39])  # an exact copy that arrives later
+    landing, work = str(tmp_path / "in"), str(tmp_path / "work")
+    table = lambda some: conform(spark.createDataFrame(some), SCHEMAS["raw_bouts"])
+    for i, (a, b) in enumerate([(0, 40), (40, 90), (90, 91)]):
+        table(rows[a:b]).write.parquet(f"{landing}/arrival={i}")
+        state = SS.run_entity_state(spark, landing, work)
+    nobody = spark.createDataFrame([], SCHEMAS["fighter_profiles"])
+    assert _written(state) == _written(entity_snapshot(history.history_from_clean(clean_bouts(with_row_key(table(rows)), nobody))))
+    assert not spark.read.parquet(f"{work}/late_rows").isEmpty()
+
+
+def test_ordered_batches_read_no_old_bouts_and_replays_repeat_nothing(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [_card(rng, i) | {"event_date": f"March {i + 1:02d}, 2020"} for i in range(20)]
+    batch = lambda a, b: conform(spark.createDataFrame(rows[a:b]), SCHEMAS["raw_bouts"])
+    work = str(tmp_path)
+    SS.apply_batch(batch(0, 12), 0, work)
+    (tmp_path / "log" / "epoch=0").rename(tmp_path / "hidden")
+    SS.apply_batch(batch(12, 20), 1, work)
+    once = _written(SS.current_state(spark, f"{work}/state"))
+    SS.apply_batch(batch(12, 20), 1, work)  # as after a failure before the commit
+    assert _written(SS.current_state(spark, f"{work}/state")) == once
+    SS.apply_batch(batch(0, 20), 0, str(tmp_path / "whole"))
+    assert _written(SS.current_state(spark, str(tmp_path / "whole/state"))) == once
