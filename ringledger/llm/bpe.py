@@ -10,7 +10,8 @@ as possible.
 A chunk's edges may fall inside a token.  So each join is repaired: the text
 from the last certain token boundary before it to the first one after it is
 encoded anew, and the window grows until both neighbours have a token boundary
-at its ends.  The ids then equal those of the whole text.
+at its ends.  Text without such a boundary stays open and is encoded once, up to
+the next one.  The ids then equal those of the whole text.
 """
 
 from __future__ import annotations
@@ -96,32 +97,46 @@ class Codec:
             right = self.plain(data[start:end]) if right is None else right
             settled, ids, at = self._repair(data, at, start, end, ids, right)
             done += settled
-        return np.concatenate([*done, ids])
+        return np.concatenate([*done, self.plain(data[at:]) if ids is None else ids])
 
-    def _repair(self, data: bytes, start: int, cut: int, end: int, left: np.ndarray, right: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, int]:
+    def _repair(self, data: bytes, start: int, cut: int, end: int, left: np.ndarray | None, right: np.ndarray) -> tuple[list[np.ndarray], np.ndarray | None, int]:
         """Join the ids of ``data[start:cut]`` and ``data[cut:end]``, where
         ``start`` is a token boundary of the whole text.  Returns the ids that
         are settled, those that a later join may still change and where these
-        begin, which again is a boundary of the whole text."""
-        before, after = _boundaries(data[start:cut]) + start, _boundaries(data[cut:end]) + cut
-        left_ends, right_ends = start + self.lengths[left].cumsum(), cut + self.lengths[right].cumsum()
-        k = 0
-        while True:
+        begin, which again is a boundary of the whole text.  Ids are None for text
+        that is still to be encoded."""
+        before = _boundaries(data[start:cut]) + start if left is not None else np.zeros(0, np.int64)
+        after = _boundaries(data[cut:end]) + cut
+        left_ends = start + self.lengths[left].cumsum() if left is not None else before
+        right_ends = cut + self.lengths[right].cumsum()
+        for k in range(len(after) + 1):
             a = int(before[-1 - k]) if k < len(before) else start
-            b = int(after[k]) if k < len(after) else end
-            i, j = int(np.searchsorted(left_ends, a, "right")), int(np.searchsorted(right_ends, b, "right"))
-            if b == end:  # no certain boundary in the right piece: all of it stays open
-                return [left[:i]], self.plain(data[a:b]), a
-            if (a == start or left_ends[i - 1] == a) and right_ends[j - 1] == b:
-                return [left[:i], self.plain(data[a:b])], right[j:], b
-            k += 1
+            i = int(np.searchsorted(left_ends, a, "right"))
+            settled = [left[:i]] if i else []
+            if k == len(after):
+                break
+            b = int(after[k])
+            j = int(np.searchsorted(right_ends, b, "right"))
+            if (a == start or left_ends[i - 1] == a) and j and right_ends[j - 1] == b:
+                return [*settled, self.plain(data[a:b])], right[j:], b
+        if a > start and left_ends[i - 1] != a:
+            settled, a = [], start
+        return settled, None, a
 
 
 def _boundaries(data: bytes) -> np.ndarray:
     """Places where a token starts in any context: a space or line end after
-    printable ASCII."""
+    a printable character, a Chinese comma or full stop after a Chinese one.
+    Only characters of blocks without white space are taken for printable."""
     own = np.frombuffer(data, np.uint8)
-    return np.flatnonzero(_INK[own[:-1]] & ((own[1:] == 0x20) | (own[1:] == 0x0A))) + 1
+    at = np.flatnonzero((own == 0x20) | (own == 0x0A) | (own == 0xE3) | (own == 0xEF))
+    at = at[at > 2]
+    last, middle, lead, now = own[at - 1], own[at - 2], own[at - 3], own[at]
+    chinese = (last & 0xC0 == 0x80) & (middle & 0xC0 == 0x80) & (lead >= 0xE5) & (lead <= 0xE8)
+    other = (last & 0xC0 == 0x80) & ((middle >= 0xC3) & (middle <= 0xDF) | (middle & 0xC0 == 0x80) & ((lead == 0xE0) | (lead >= 0xE4) & (lead <= 0xED)))
+    follow = np.append(own, [0, 0])
+    stop = (now == 0xE3) & (follow[at + 1] == 0x80) & ((follow[at + 2] == 0x81) | (follow[at + 2] == 0x82)) | (now == 0xEF) & (follow[at + 1] == 0xBC) & (follow[at + 2] == 0x8C)
+    return at[np.where(now < 0x80, _INK[last] | other, stop & chinese)]
 
 
 def chunk_ends(data: bytes) -> list[int]:
@@ -181,18 +196,22 @@ def shared_chunks(docs: DataFrame, vocabulary: str, most: int = SHARED) -> dict[
                 out.append(own)
             yield pa.array(out, pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32()), ("size", pa.int32())])))
 
-    @F.arrow_udf("struct<text: binary, ids: binary>")
-    def encoded(texts: pa.Array, starts: pa.Array, sizes: pa.Array) -> pa.Array:
-        codec = _codec(content.value)
-        cut = [t.as_py().encode("utf-8", "replace")[a.as_py():][:n.as_py()] for t, a, n in zip(texts, starts, sizes)]
-        return pa.StructArray.from_arrays([pa.array(cut, pa.binary()), pa.array([codec.plain(c).tobytes() for c in cut], pa.binary())], ["text", "ids"])
+    @F.arrow_udf("array<struct<text: binary, ids: binary>>")
+    def encoded(texts: pa.Array, chunks: pa.Array) -> pa.Array:
+        codec, out = _codec(content.value), []
+        for text, own in zip(texts, chunks.to_pylist()):
+            data = text.as_py().encode("utf-8", "replace")
+            cut = [data[c["start"]:c["start"] + c["size"]] for c in own]
+            out.append([{"text": c, "ids": codec.plain(c).tobytes()} for c in cut])
+        return pa.array(out, pa.list_(pa.struct([("text", pa.binary()), ("ids", pa.binary())])))
 
     ship_package(docs.sparkSession)
     best = (docs.select("doc_id", F.explode(chunks("text")).alias("c")).groupBy("c.key")
             .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "c.start", "c.size")).alias("one"))
-            .filter("n > 1 and one.doc_id is not null").orderBy(F.desc(F.expr("(n - 1) * one.size")), "key").limit(most).select("one.*"))
-    # at most ``most`` rows: a bounded broadcast
-    rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(best), "doc_id").select(encoded("text", "start", "size").alias("e")).select("e.*")
+            .filter("n > 1 and one.doc_id is not null").orderBy(F.desc(F.expr("(n - 1) * one.size")), "key").limit(most).select("one.*")
+            .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("chunks")))
+    # at most ``most`` chunks: a bounded broadcast; a text is read once for all its chunks
+    rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(best), "doc_id").select(F.explode(encoded("text", "chunks")).alias("e")).select("e.*")
     return {bytes(r["text"]): np.frombuffer(r["ids"], np.uint32) for r in rows.toLocalIterator()}
 
 

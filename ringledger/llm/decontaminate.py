@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringledger.llm import text as T
-from ringledger.session import cut_lineage, number_rows, ship_package
+from ringledger.llm.text import number_rows
+from ringledger.session import cut_lineage, ship_package
 
 SPAN = 10  # shortest shared run of words that counts
 GRAM = 5
@@ -166,9 +167,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark span.
     Each row is judged by its own text, whether or not it has a doc_id or
     shares it."""
-    rows = number_rows(docs, "_row")
-    hit = find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("_row"))
-    return rows.join(hit, "_row", "left_anti").select(*docs.columns)
+    rows = number_rows(docs)
+    hit = find_contamination(rows.select(F.col("row").alias("doc_id"), "kept.text"), benchmark).filter("n_hit > 0").select(F.col("doc_id").alias("row"))
+    return rows.join(hit, "row", "left_anti").select("kept.*")
 
 
 def report_contamination(spark: SparkSession, root: str) -> DataFrame:

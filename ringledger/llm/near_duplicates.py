@@ -1,22 +1,25 @@
 """Near-duplicate documents by an inverted join of MinHash coordinates.
 
 A text is the set of its distinct word shingles and gets a signature: for
-each of :data:`COORDINATES` hash functions the smallest value in the set.  Two
-sets of similarity ``s`` agree in each coordinate with probability ``s``.
+each of many hash functions the smallest value in the set.  Two sets of similarity
+``s`` agree in each coordinate with probability ``s``.
 
 * Texts with equal sets form one class from the start.
 * Every coordinate-value pair is a posting.  Two signatures that agree in at
   least ``matches`` places must share a posting among the
-  ``COORDINATES - matches + 1`` rarest of each, so only these are posted and
+  ``coordinates - matches + 1`` rarest of each, so only these are posted and
   the long lists, which boilerplate causes, are skipped.
 * Each posting names its most typical member leader.  Members are checked
   against their leaders, which links most of every large group in a number of
   checks linear in its size.
-* What is still apart is then compared in full: of each posting, all members
-  outside its main component with all members.
-
-Each link is confirmed on the full shingle sets, and no pair that could still
-join two components is left out, so the components are those of all pairs.
+* Texts in postings that still have several parts are posted again with many more
+  coordinates, which tell pages of one template from copies.  Of each of these
+  postings, all members outside its main part meet all members.
+* Where members meet, the coordinates in which they agree are counted, and only
+  pairs above the threshold are compared on their full sets.
+
+No pair that could still join two parts is left out, so the components are those
+of all pairs.
 """
 
 from __future__ import annotations
@@ -33,26 +36,28 @@ from pyspark.sql import functions as F
 
 from ringledger.llm import text as T
 from ringledger.llm.components import connected_components
-from ringledger.session import cut_lineage, number_rows, ship_package
+from ringledger.llm.text import number_rows
+from ringledger.session import cut_lineage, ship_package
 
-COORDINATES = 32
+COORDINATES = 32  # of every text
+FINE = 256  # of texts that share postings
 MISSED = 1e-6  # accepted chance that a pair just at the threshold agrees in too few places
 CELL = 1 << 20  # shingles of either side that are compared in one task at a time
 COLUMNS = 2048  # shingles that one matrix product covers
 
 _rng = np.random.default_rng(97)
-_XOR = _rng.integers(0, 1 << 63, COORDINATES, dtype=np.uint64)
-_TIMES = _rng.integers(0, 1 << 63, COORDINATES, dtype=np.uint64) | np.uint64(1)
+_XOR = _rng.integers(0, 1 << 63, FINE, dtype=np.uint64)
+_TIMES = _rng.integers(0, 1 << 63, FINE, dtype=np.uint64) | np.uint64(1)
 
 _SKETCH = pa.struct([("n_shingles", pa.int64()), ("set_key", pa.binary()), ("signature", pa.list_(pa.int64()))])
 
 
-def matches_needed(similarity: float) -> int:
+def matches_needed(similarity: float, coordinates: int) -> int:
     """Least number of equal coordinates that a pair of ``similarity`` has
     but for a chance of :data:`MISSED`."""
     missed, n = 0.0, 0
     while True:
-        missed += comb(COORDINATES, n) * similarity ** n * (1 - similarity) ** (COORDINATES - n)
+        missed += comb(coordinates, n) * similarity ** n * (1 - similarity) ** (coordinates - n)
         if missed > MISSED:
             return max(n, 1)
         n += 1
@@ -66,19 +71,26 @@ def _sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
             yield np.unique(values[bounds[i]:bounds[i + 1]])
 
 
+def _signature(own: np.ndarray, coordinates: int) -> np.ndarray:
+    """Place and smallest value of each coordinate as one number; empty for
+    an empty set."""
+    if not len(own):
+        return np.zeros(0, np.int64)
+    least = np.array([((own ^ x) * m).min() for x, m in zip(_XOR[:coordinates], _TIMES)])
+    return (np.arange(coordinates, dtype=np.int64) << 32) + (least >> np.uint64(32)).astype(np.int64)
+
+
 def sketch(text: Column | str, k: int) -> Column:
     """Size, digest and MinHash signature of a text's shingle set."""
 
     @F.arrow_udf("n_shingles long, set_key binary, signature array<long>")
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        places = np.arange(COORDINATES, dtype=np.int64) << 32
         for batch in batches:
             sizes, keys, signatures = [], [], []
             for own in _sets(batch, k):
                 sizes.append(len(own))
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                least = [int(((own ^ x) * m).min() >> np.uint64(32)) for x, m in zip(_XOR, _TIMES)] if len(own) else []
-                signatures.append(places + np.array(least) if least else places[:0])
+                signatures.append(_signature(own, COORDINATES))
             yield pa.StructArray.from_arrays(
                 [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.list_(pa.int64()))],
                 fields=list(_SKETCH))
@@ -88,17 +100,42 @@ def sketch(text: Column | str, k: int) -> Column:
 
 
 def shingle_set(text: Column | str, k: int) -> Column:
-    """A text's distinct shingle hashes, sorted, as 64-bit integers."""
+    """A text's distinct shingle hashes, sorted, as 64-bit integers, and its
+    signature of :data:`FINE` coordinates."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("shingles binary, fine array<long>")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([own.tobytes() for own in _sets(batch, k)], pa.binary())
+            own = list(_sets(batch, k))
+            yield pa.StructArray.from_arrays([pa.array([o.tobytes() for o in own], pa.binary()), pa.array([_signature(o, FINE) for o in own], pa.list_(pa.int64()))],
+                                             ["shingles", "fine"])
 
     ship_package(SparkSession.active())
     return sets(text)
 
 
+def _post(coordinates: DataFrame, matches: int) -> DataFrame:
+    """The postings to look at: of each text its rarest coordinates, as many as
+    must include a shared one if ``matches`` agree.
+
+    ``coordinates`` has id, n_shingles and coordinate.  Coordinates that no other
+    text has take their places before all others and are not returned."""
+    shared = coordinates.groupBy("coordinate").agg(F.count("*").alias("n")).filter("n > 1")
+    places = F.size("found") - (matches - 1)
+    return cut_lineage(coordinates.join(shared, "coordinate").groupBy("id", "n_shingles")
+                       .agg(F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("found"), F.sum(F.log("n")).alias("typical"))
+                       .filter(places > 0).select("id", "n_shingles", "typical", F.explode(F.slice("found.coordinate", F.lit(1), places)).alias("coordinate")))
+
+
+def _divided(posted: DataFrame) -> DataFrame:
+    """Members of postings with several components, and the posting's main one:
+    side."""
+    main = (posted.groupBy("coordinate", "component").agg(F.count("*").alias("n"))
+            .groupBy("coordinate").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
+            .filter("parts > 1").select("coordinate", F.col("top.component").alias("side")))
+    return posted.join(main, "coordinate").select("side", "id", "n_shingles", "component").distinct()
+
+
 def _links(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Similar pairs within groups, enough of them to connect whatever all
     similar pairs connect: ``x``, ``y``.
@@ -107,9 +144,10 @@ def _links(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     and b: members with ``a`` are compared with members with ``b``, unless they
     are of one component already.  A group is dealt over a grid of cells whose
     sets stay below a fixed size, so a set travels once per cell and not once
-    per pair.  Inside a cell all intersections are one matrix product.
+    per pair.  Inside a cell equal coordinates are counted, and what agrees in
+    enough of them is compared in one matrix product.
     """
-    percent = round(similarity * 100)
+    percent, matches = round(similarity * 100), matches_needed(similarity, FINE)
     weight = F.col("n_shingles") + CELL // 2048  # also bounds the number of very small sets
     blocks = groups.groupBy("side").agg(*[F.ceil(F.sum(F.when(F.col(x), weight).otherwise(0)) / CELL).alias(f"{x}_blocks") for x in "ab"])
     every = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
@@ -129,10 +167,15 @@ def _links(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
             return x
 
         sides = [cell[cell["left"]], cell[~cell["left"]]]
+        if all(map(len, sides)):
+            right = np.stack(sides[1]["fine"])
+            near = np.array([(right == one).sum(1) >= matches for one in sides[0]["fine"]])
+            near &= sides[0]["component"].to_numpy()[:, None] != sides[1]["component"].to_numpy()
+            sides = [s[near.any(1 - axis)] for axis, s in enumerate(sides)]
         if all(map(len, sides)):
             common, sizes = _intersections(*[[np.frombuffer(s, np.uint64) for s in x["shingles"]] for x in sides])
             (x, y), (own, other) = [s["id"].to_numpy() for s in sides], [s["component"].to_numpy() for s in sides]
-            alike = (100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)) & (own[:, None] != other)
+            alike = (100 * common >= percent * (sizes[0][:, None] + sizes[1] - common)) & near[near.any(1)][:, near.any(0)]
             for i in np.flatnonzero(alike.any(1)):
                 js = np.flatnonzero(alike[i])
                 for j in js[np.unique(other[js], return_index=True)[1]]:
@@ -183,15 +226,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, k: int = 5) -> Dat
     classes = (sketches.filter("n_shingles > 0 and doc_id is not null")
                .groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("s")).select("set_key", "s.*"))
 
-    # coordinates that other texts share, rarest first; unshared ones take their places before all others
-    coordinates = classes.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("signature").alias("coordinate"))
-    shared = coordinates.groupBy("coordinate").agg(F.count("*").alias("n")).filter("n > 1")
-    places = F.size("found") - (matches_needed(similarity) - 1)
-    posted = cut_lineage(coordinates.join(shared, "coordinate").groupBy("id", "n_shingles")
-                         .agg(F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("found"), F.sum(F.log("n")).alias("typical"))
-                         .filter(places > 0).select("id", "n_shingles", "typical", F.explode(F.slice("found.coordinate", F.lit(1), places)).alias("coordinate")))
+    posted = _post(classes.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("signature").alias("coordinate")), matches_needed(similarity, COORDINATES))
     sets = cut_lineage(docs.withColumnRenamed("doc_id", "id").join(posted.select("id").distinct(), "id", "left_semi")
-                       .select("id", shingle_set("text", k).alias("shingles")).dropDuplicates(["id"]))
+                       .select("id", shingle_set("text", k).alias("s")).select("id", "s.*").dropDuplicates(["id"]))
 
     # every member of a posting against the most typical one
     leaders = (posted.groupBy("coordinate").agg(F.count("*").alias("n"), F.max(F.struct("typical", "id")).alias("top"))
@@ -200,13 +237,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, k: int = 5) -> Dat
            .select("*", (F.col("id") != F.col("side")).alias("a"), (F.col("id") == F.col("side")).alias("b")))
     links = cut_lineage(_links(led, sets, similarity))
 
-    # where a posting still has several components: all members outside its main one against all members
-    members = cut_lineage(posted.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
-                          .withColumn("component", F.coalesce("component", "id")))
-    main = (members.groupBy("coordinate", "component").agg(F.count("*").alias("n"))
-            .groupBy("coordinate").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
-            .filter("parts > 1").select("coordinate", F.col("top.component").alias("side")))
-    apart = (members.join(main, "coordinate").select("side", "id", "n_shingles", "component").distinct()
+    # texts whose postings still have several components: posted anew, then all members outside a posting's main one against all members
+    grouped = posted.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_ = cut_lineage(_divided(grouped).select("id", "n_shingles", "component").distinct())
+    again = _post(open_.join(sets, "id").select("id", "n_shingles", F.explode("fine").alias("coordinate")), matches_needed(similarity, FINE))
+    apart = (_divided(again.join(open_.select("id", "component"), "id"))
              .select("*", (F.col("component") != F.col("side")).alias("a"), F.lit(True).alias("b")))
     links = links.unionByName(_links(apart, sets, similarity))
 
@@ -223,11 +258,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, k: int = 5) -
     duplicates only the row of smallest doc_id.  Every row counts by itself:
     rows may share a doc_id, and one without doc_id stays only where its group
     has no row with one."""
-    rows = number_rows(docs, "_row")
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), similarity, k).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = number_rows(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "kept.text"), similarity, k).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = groups.join(rows.select("row", "kept.doc_id"), "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("kept.*")
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ringledger.session import cut_lineage
 
 SLICE_BYTES = 1 << 20  # texts are taken in slices of about this size to bound memory
 
@@ -110,3 +114,9 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray
     keep = at + k <= end
     keep[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
     return mix(total[keep]), np.concatenate([[0], np.cumsum(keep)])[bounds]
+
+
+def number_rows(df: DataFrame) -> DataFrame:
+    """Every row of ``df`` as struct ``kept`` beside a number of its own, ``row``.
+    Stored, so that every later use sees the same numbers."""
+    return cut_lineage(df.select(F.struct(*df.columns).alias("kept"), F.monotonically_increasing_id().alias("row")))

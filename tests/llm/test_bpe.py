@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import pytest
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ def tokenizer():
 def test_joined_chunks_equal_the_whole(tokenizer):
     codec = bpe.Codec(bpe.read_vocabulary())
     rng = random.Random(3)
-    parts = ["'s", " ", "  ", "\n", " ", "漢字漢字", "<|endoftext|>", "123 456", "é", "...", "\t\t", "don't", "\U0001F600"]
+    parts = ["'s", " ", "  ", "\n", " ", "漢字漢字", "<|endoftext|>", "123 456", "é", "...", "\t\t", "don't", "\U0001F600", "漢。", "字，漢字", "\u3000 ", "слово ", "คำ ", "。", "あ、", "\u00a0 ", "\u2003\n", "९ "]
     for _ in range(150):
         text = "".join(rng.choice([prose(rng, 12), rng.choice(parts)]) for _ in range(rng.randint(1, 60)))
         data, start, shared = text.encode(), 0, {}
@@ -43,3 +44,18 @@ def test_shared_chunks_are_found_once(spark):
     docs = documents(spark, [f"{i} {passage} {i}" for i in range(6)])
     shared = bpe.shared_chunks(docs, bpe.read_vocabulary())
     assert shared and all(chunk in passage.encode() for chunk in shared)
+
+
+def test_text_without_spaces_takes_little_longer_than_in_one_go(tokenizer):
+    codec, rng = bpe.Codec(bpe.read_vocabulary()), random.Random(6)
+    for stops in ("", "。，"):
+        text = "".join(chr(rng.randrange(0x5000, 0x8000)) if rng.random() < 0.9 or not stops else rng.choice(stops) for _ in range(200_000))
+        data, start, shared = text.encode(), 0, {}
+        for end in bpe.chunk_ends(data):
+            shared[data[start:end]] = codec.plain(data[start:end])
+            start = end
+        began = time.process_time()
+        whole = codec.plain(data)
+        plain = time.process_time() - began
+        assert codec.encode(data, shared).tolist() == whole.tolist()
+        assert time.process_time() - began - plain < 3 * plain + 1

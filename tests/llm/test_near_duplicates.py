@@ -1,6 +1,7 @@
 import random
 
 from ringledger.llm.components import connected_components
+from ringledger.llm.decontaminate import drop_contaminated
 from ringledger.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from tests.llm.samples import documents, odd_texts, prose, words
 
@@ -58,3 +59,18 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (1, 0)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(21)} | {i: 100 for i in range(100, 140)}
+
+
+def test_pages_of_one_template_do_not_meet(spark):
+    rng = random.Random(9)
+    template = prose(rng, 160)
+    texts = [f"{template} {prose(rng, 40)}" for _ in range(1500)] + [f"{template} same end of the page"] * 2
+    docs = documents(spark, texts)
+    got = near_duplicates(docs, 0.85, 3)
+    assert got.select("component_id").distinct().count() == 1501
+
+
+def test_columns_named_like_inner_ones_survive(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", "mine", 5), (2, "a b c d e f", "gone", 6)], "doc_id long, text string, _row string, row int")
+    assert [tuple(r) for r in drop_near_duplicates(docs).collect()] == [(1, "a b c d e f", "mine", 5)]
+    assert drop_contaminated(docs, spark.createDataFrame([("x", "z z z")], "item_id string, text string")).columns == docs.columns
