@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -36,12 +35,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def number_rows(df: DataFrame, name: str) -> DataFrame:
-    """Materialise ``df`` with a number of its own for each row in column
-    ``name``; stored, so that every later use sees the same numbers."""
-    return cut_lineage(df.withColumn(name, F.monotonically_increasing_id()))
-
-
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "ringledger") -> SparkSession:
     """A session with the settings the operators are tuned for."""
