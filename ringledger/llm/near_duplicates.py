@@ -12,9 +12,10 @@ each of many hash functions the smallest value in the set.  Two sets of similari
 * Each posting names its most typical member leader.  Members are checked
   against their leaders, which links most of every large group in a number of
   checks linear in its size.
-* Texts in postings that still have several parts are posted again with many more
-  coordinates, which tell pages of one template from copies.  Of each of these
-  postings, all members outside its main part meet all members.
+* Texts in postings that still have several parts are posted again under their
+  rarest shingles.  Of two similar sets the smaller one has a common shingle among
+  very few of these, which tells copies from pages of one template.  Of each of
+  these postings, all members outside its main part meet all members.
 * Where members meet, the coordinates in which they agree are counted, and only
   pairs above the threshold are compared on their full sets.
 
@@ -40,7 +41,7 @@ from ringledger.llm.text import number_rows
 from ringledger.session import cut_lineage, ship_package
 
 COORDINATES = 32  # of every text
-FINE = 256  # of texts that share postings
+FINE = 128  # of texts that share postings
 MISSED = 1e-6  # accepted chance that a pair just at the threshold agrees in too few places
 CELL = 1 << 20  # shingles of either side that are compared in one task at a time
 COLUMNS = 2048  # shingles that one matrix product covers
@@ -101,38 +102,49 @@ def sketch(text: Column | str, k: int) -> Column:
 
 def shingle_set(text: Column | str, k: int) -> Column:
     """A text's distinct shingle hashes, sorted, as 64-bit integers, and its
-    signature of :data:`FINE` coordinates."""
+    signature of :data:`FINE` coordinates, as 32-bit values."""
 
-    @F.arrow_udf("shingles binary, fine array<long>")
+    @F.arrow_udf("shingles binary, fine binary")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             own = list(_sets(batch, k))
-            yield pa.StructArray.from_arrays([pa.array([o.tobytes() for o in own], pa.binary()), pa.array([_signature(o, FINE) for o in own], pa.list_(pa.int64()))],
+            yield pa.StructArray.from_arrays([pa.array([o.tobytes() for o in own], pa.binary()), pa.array([_signature(o, FINE).astype(np.uint32).tobytes() for o in own], pa.binary())],
                                              ["shingles", "fine"])
 
     ship_package(SparkSession.active())
     return sets(text)
 
 
-def _post(coordinates: DataFrame, matches: int) -> DataFrame:
-    """The postings to look at: of each text its rarest coordinates, as many as
-    must include a shared one if ``matches`` agree.
+def _each_shingle(shingles: str) -> Column:
+    @F.arrow_udf("array<long>")
+    def unpacked(sets: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(s, np.int64) for s in sets.to_pylist()], pa.list_(pa.int64()))
 
-    ``coordinates`` has id, n_shingles and coordinate.  Coordinates that no other
-    text has take their places before all others and are not returned."""
+    return unpacked(shingles)
+
+
+def _post(coordinates: DataFrame, probed: Column, indexed: Column) -> DataFrame:
+    """The postings to look at: of each text its rarest coordinates, ``probed`` of
+    them; the first ``indexed`` are marked.
+
+    ``coordinates`` has id, n_shingles, size (the text's number of coordinates) and
+    coordinate.  Coordinates that no other text has take their places before all
+    others and are not returned, and neither is a text without any other."""
     shared = coordinates.groupBy("coordinate").agg(F.count("*").alias("n")).filter("n > 1")
-    places = F.size("found") - (matches - 1)
-    return cut_lineage(coordinates.join(shared, "coordinate").groupBy("id", "n_shingles")
+    own = F.col("size") - F.size("found")
+    return cut_lineage(coordinates.join(shared, "coordinate").groupBy("id", "n_shingles", "size")
                        .agg(F.sort_array(F.collect_list(F.struct("n", "coordinate"))).alias("found"), F.sum(F.log("n")).alias("typical"))
-                       .filter(places > 0).select("id", "n_shingles", "typical", F.explode(F.slice("found.coordinate", F.lit(1), places)).alias("coordinate")))
+                       .filter(probed > own).select("id", "n_shingles", "typical", (indexed - own).alias("marked"),
+                                                    F.posexplode(F.slice("found.coordinate", F.lit(1), (probed - own).cast("int"))).alias("place", "coordinate"))
+                       .withColumn("marked", F.col("place") < F.col("marked")).drop("place"))
 
 
 def _divided(posted: DataFrame) -> DataFrame:
     """Members of postings with several components, and the posting's main one:
     side."""
-    main = (posted.groupBy("coordinate", "component").agg(F.count("*").alias("n"))
-            .groupBy("coordinate").agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
-            .filter("parts > 1").select("coordinate", F.col("top.component").alias("side")))
+    main = (posted.groupBy("coordinate", "component").agg(F.count("*").alias("n"), F.max("marked").alias("marked"))
+            .groupBy("coordinate").agg(F.count("*").alias("parts"), F.max("marked").alias("marked"), F.max(F.struct("n", "component")).alias("top"))
+            .filter("parts > 1 and marked").select("coordinate", F.col("top.component").alias("side")))
     return posted.join(main, "coordinate").select("side", "id", "n_shingles", "component").distinct()
 
 
@@ -168,8 +180,8 @@ def _links(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
         sides = [cell[cell["left"]], cell[~cell["left"]]]
         if all(map(len, sides)):
-            right = np.stack(sides[1]["fine"])
-            near = np.array([(right == one).sum(1) >= matches for one in sides[0]["fine"]])
+            left, right = [np.frombuffer(b"".join(s["fine"]), np.uint32).reshape(len(s), -1) for s in sides]
+            near = np.array([(right == one).sum(1) >= matches for one in left])
             near &= sides[0]["component"].to_numpy()[:, None] != sides[1]["component"].to_numpy()
             sides = [s[near.any(1 - axis)] for axis, s in enumerate(sides)]
         if all(map(len, sides)):
@@ -226,7 +238,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, k: int = 5) -> Dat
     classes = (sketches.filter("n_shingles > 0 and doc_id is not null")
                .groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("s")).select("set_key", "s.*"))
 
-    posted = _post(classes.select(F.col("doc_id").alias("id"), "n_shingles", F.explode("signature").alias("coordinate")), matches_needed(similarity, COORDINATES))
+    rarest = F.lit(COORDINATES - matches_needed(similarity, COORDINATES) + 1)
+    posted = _post(classes.select(F.col("doc_id").alias("id"), "n_shingles", F.lit(COORDINATES).alias("size"), F.explode("signature").alias("coordinate")), rarest, rarest)
     sets = cut_lineage(docs.withColumnRenamed("doc_id", "id").join(posted.select("id").distinct(), "id", "left_semi")
                        .select("id", shingle_set("text", k).alias("s")).select("id", "s.*").dropDuplicates(["id"]))
 
@@ -240,7 +253,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, k: int = 5) -> Dat
     # texts whose postings still have several components: posted anew, then all members outside a posting's main one against all members
     grouped = posted.join(connected_components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_ = cut_lineage(_divided(grouped).select("id", "n_shingles", "component").distinct())
-    again = _post(open_.join(sets, "id").select("id", "n_shingles", F.explode("fine").alias("coordinate")), matches_needed(similarity, FINE))
+    percent = round(similarity * 100)
+    least = F.expr(f"({percent} * size + 99) div 100")  # common shingles with any similar set
+    more = F.expr(f"({2 * percent} * size + {99 + percent}) div {100 + percent}")  # and with one that is not smaller
+    again = _post(open_.join(sets, "id").select("id", "n_shingles", F.col("n_shingles").alias("size"), F.explode(_each_shingle("shingles")).alias("coordinate")),
+                  F.col("size") - least + 1, F.col("size") - more + 1)
     apart = (_divided(again.join(open_.select("id", "component"), "id"))
              .select("*", (F.col("component") != F.col("side")).alias("a"), F.lit(True).alias("b")))
     links = links.unionByName(_links(apart, sets, similarity))

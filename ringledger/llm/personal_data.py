@@ -42,8 +42,17 @@ _AT = re.compile(r"\x20?[(\[]at[)\]]\x20?", re.I)
 _AT_LOCAL = re.compile(r"[A-Za-z0-9._%+-]{1,64}\Z")
 _AT_DOMAIN = re.compile(r"[A-Za-z0-9-]{1,63}(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]{1,63})+", re.I)
 
-# Common last parts of mail domains.
-ENDINGS = frozenset("com org net edu gov info io de fr es it uk us ch at be nl eu ca au".split())
+# Common last parts of mail domains; two letters stand for a country.
+ENDINGS = frozenset("com org net edu gov mil int info biz name io app dev".split())
+# First digits of card numbers, by issuer.
+ISSUERS = ("34", "35", "36", "37", "38", "4", "50", "51", "52", "53", "54", "55", "56", "57", "58", "6",
+           "22", "23", "24", "25", "26", "27")
+# First digits of international phone numbers: calling codes, of three-digit codes the first two.
+CALLING_CODES = ("1", "7", "20", "21", "22", "23", "24", "25", "26", "27", "29", "30", "31", "32", "33", "34", "35", "36", "37", "38", "39",
+                 "40", "41", "42", "43", "44", "45", "46", "47", "48", "49", "50", "51", "52", "53", "54", "55", "56", "57", "58", "59",
+                 "60", "61", "62", "63", "64", "65", "66", "67", "68", "69", "80", "81", "82", "84", "85", "86", "87", "88", "90", "91", "92", "93", "94", "95", "96", "97", "98", "99")
+# Address ranges that belong to nobody: private, local, for examples and multicast.
+RESERVED = re.compile(r"(0|10|127|169\.254|192\.168|192\.0\.2|198\.51\.100|203\.0\.113|172\.(1[6-9]|2[0-9]|3[01])|22[4-9]|2[3-5][0-9])\.")
 # Words that announce a kind of personal data, and words that announce other numbers.
 CUES = {
     "email": re.compile(r"\b(e-?mail|mail|contact|write|reply|courriel|correo)\b", re.I),
@@ -120,21 +129,32 @@ def find(text: str) -> tuple[dict[str, list[Span]], list[tuple[str, int, int]]]:
     return base, loose
 
 
-def votes(text: str, kind: str, start: int, end: int, strict: bool) -> tuple[int, int, int, int]:
-    """The labelers' votes on a candidate: 1 for, -1 against, 0 none."""
+def votes(text: str, kind: str, start: int, end: int, strict: bool) -> tuple[int, ...]:
+    """The labelers' votes on a candidate: 1 for, -1 against, 0 none.  They look
+    at the strict pattern (of cards: the check digit), a gazetteer of the kind,
+    its usual form, the words before it and its edges."""
     own, before = text[start:end], text[max(0, start - AROUND):start]
     digits = _digits(own)
     if kind == "email":
-        form = re.split(r"[^a-z]+", own.lower())[-1] in ENDINGS
+        ending = re.split(r"[^a-z]+", own.lower())[-1]
+        known, form = ending in ENDINGS or len(ending) == 2, len(own) <= 64
     elif kind == "card":
+        strict = _luhn(digits)
+        known = digits.startswith(ISSUERS)
         form = len(digits) in (15, 16) and (own == digits or re.fullmatch(r"[0-9]{4}([ -])[0-9]{4,6}\1[0-9]{4,5}(\1[0-9]{4})?", own) is not None)
     elif kind == "phone":
+        known = digits.startswith(CALLING_CODES) if own.startswith("+") else digits[0] not in "01" and digits[3] not in "01"
         form = 10 <= len(digits) <= 13
     else:
+        known = not RESERVED.match(own)
         form = all(p == "0" or not p.startswith("0") for p in own.split(".")) and len(digits) <= 12
     cue = 1 if CUES[kind].search(before) else -1 if OTHER.search(before) else 0
     edges = not (start and text[start - 1].isalnum()) and not text[end:end + 1].isalnum()
-    return 1 if strict else -1, 1 if form else -1, cue, 1 if edges else -1
+    return *(1 if v else -1 for v in (strict, known, form)), cue, 1 if edges else -1
+
+
+LABELERS = 5
+CHECKED, CUE = 0, 3  # places of the votes on the strict pattern and on the words before
 
 
 @dataclass(frozen=True)
@@ -146,13 +166,17 @@ class SpanModel:
     weights: tuple[float, ...]
 
     def accepts(self, kind: str, vote: tuple[int, ...]) -> bool:
+        """Whether a candidate counts.  A number that fails its check digit is no
+        card unless a word before it announces one."""
+        if kind == "card" and vote[CHECKED] < 0 and vote[CUE] < 1:
+            return False
         return self.weights[KINDS.index(kind)] + float(np.dot(self.weights[len(KINDS):], vote)) >= 0
 
 
 def fit_counts(counts: list[tuple[str, tuple[int, ...], int]]) -> SpanModel:
     """Fit on ``(kind, votes, number of candidates)``.  Without candidates
     every labeler counts as equally reliable."""
-    labelers = 4
+    labelers = len(counts[0][1]) if counts else LABELERS
     kinds = np.array([KINDS.index(k) for k, _, _ in counts], int)
     v = np.array([x for _, x, _ in counts], float).reshape(-1, labelers)
     n = np.array([c for _, _, c in counts], float)

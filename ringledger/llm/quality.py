@@ -25,7 +25,7 @@ from ringledger.session import ship_package
 PIECE = 1024  # bytes compressed at a time; longer pieces would drown the dictionary
 DICTIONARY_BYTES = 1 << 16
 SAMPLE_ROWS = 3000  # labelled texts taken per class; half build dictionaries, half calibrate
-SAMPLE_CHARS = 20_000  # longer texts are left out of that sample (they are scored whole)
+SAMPLE_CHARS = 20_000  # of a longer text that sample has a piece (every text is scored whole)
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class _Sizes:
         worst = each[:max(1, len(each) // 4)].mean()
         size = sum(map(len, pieces))
         ratio = np.minimum(good, bad).sum() / (size + len(pieces))
-        return [total, worst, ratio, total ** 2, worst ** 2, ratio ** 2, 1 / np.sqrt(size + 1)]
+        return [total, worst, ratio, total ** 2, worst ** 2, ratio ** 2, 1 / np.sqrt(min(size, SAMPLE_CHARS) + 1)]  # lengths beyond those learnt from count alike
 
 
 def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,7 +118,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityM
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; other values
     are ignored).  At most ``rows`` documents of each class are used, the
     first in the order of a hash of ``doc_id``, so the sample is the same in
-    every run and its size does not depend on the input.
+    every run and its size does not depend on the input.  Of a text above
+    :data:`SAMPLE_CHARS` a piece of this length is taken, from a place that the hash
+    decides.
     """
     known = labels.filter("doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("_quality"), F.xxhash64("doc_id").alias("_order"))
     picked = None
@@ -126,8 +128,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityM
         own = known.filter(F.col("_quality") == value).orderBy("_order", "doc_id").limit(rows)
         picked = own if picked is None else picked.unionByName(own)
     # at most 2 * rows ids: a bounded broadcast
-    texts = (docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS)
-             .join(F.broadcast(picked), "doc_id").select("_quality", "_order", "text").collect())
+    start = 1 + F.pmod("_order", F.greatest(F.length("text") - SAMPLE_CHARS + 1, F.lit(1)))
+    piece = F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")
+    texts = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(picked), "doc_id").select("_quality", "_order", piece).collect()
     texts.sort(key=lambda r: (r["_order"], r["text"]))
     return fit_texts([r["text"] for r in texts if r["_quality"] == 1], [r["text"] for r in texts if r["_quality"] == 0])
 

@@ -56,3 +56,18 @@ def test_reliable_labelers_win():
     model = pd.fit_counts(counts)
     assert min(model.reliability[:3]) > 0.9 > 0.6 > model.reliability[3]
     assert model.accepts("card", (1, 1, 1, -1)) and not model.accepts("card", (-1, -1, -1, 1))
+
+
+def test_a_wrong_check_digit_needs_a_word_that_announces_a_card(spark):
+    wrong = "4111 1111 1111 1112"
+    docs = documents(spark, [f"number {wrong} here", f"my visa card {wrong}", "4111 1111 1111 1111"] + [f"reading {i}234 5678 9012 3456 stored" for i in range(1, 10)])
+    rows = docs.orderBy("doc_id").select(pd.redact("text", pd.fit(docs))).collect()
+    assert wrong in rows[0][0] and rows[2][0] == "<card>" and all("<card>" not in r[0] or pd._luhn(f"{i}234567890123456") for i, r in enumerate(rows[3:], 1))
+
+
+def test_gazetteers_vote_on_every_kind():
+    known = lambda text, kind: pd.votes(text, kind, 0, len(text), False)[1]
+    assert [known(t, "email") for t in ("a@b.fr", "a@b.com", "a@b.abc")] == [1, 1, -1]
+    assert [known(t, "card") for t in ("4111 1111 1111 1111", "9111 1111 1111 1111")] == [1, -1]
+    assert [known(t, "phone") for t in ("+44 20 7946 0000", "+28 1234 5678", "212-555-0199", "112-555-0199")] == [1, -1, 1, -1]
+    assert [known(t, "ip") for t in ("8.8.4.4", "192.168.1.1", "172.20.0.1", "172.2.0.1")] == [1, -1, -1, 1]

@@ -35,3 +35,12 @@ def test_no_labels(spark):
     docs = documents(spark, ["a", "b"])
     model = quality.fit(docs, spark.createDataFrame([], "doc_id long, quality int"))
     assert docs.select(F.min(quality.quality_score("text", model))).first()[0] == 0.5
+
+
+def test_long_labelled_texts_are_learnt_from_too(spark):
+    rng = random.Random(8)
+    texts = [" ".join(make(rng, i % 2 > 0) for _ in range(60)) for i in range(100)]
+    assert min(map(len, texts)) > quality.SAMPLE_CHARS
+    docs = documents(spark, texts)
+    kept = quality.keep_good(docs, quality.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, quality int")))
+    assert {r["doc_id"] for r in kept.collect()} == set(range(1, 100, 2))
