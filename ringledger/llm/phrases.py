@@ -6,10 +6,10 @@
   chunk that owns their first word and are counted once.
 * Distinct chunks and their frequencies form the dictionary.  Phrases are
   counted inside distinct chunks and weighted by frequency.
-* Words are counted first, by hash, then pairs of frequent words.  Longer phrases
-  are only written out where all their pairs are frequent.  Both filters are
-  bitmaps of fixed size: when they fill up, more is written out, and the counts
-  stay exact.
+* Words are counted first, by hash, then pairs of frequent words, then triples of
+  frequent pairs.  Only phrases whose parts are frequent are written out as text.
+  These three filters count in hash tables of fixed size, where phrases may share a
+  place: when they fill up, more is written out, and the counts stay exact.
 
 Phrases are then scored by how much more often their words stand together than
 apart, with whole-number arithmetic.
@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringledger.llm import text as T
-from ringledger.session import cut_lineage, ship_package
+from ringledger.session import checkpoint_dir, cut_lineage, ship_package
 
 TRIGGER = 32  # chunks own about this many words
 MOST = 256  # and never more than this
 WORDS = 4  # longest phrase
-FILTER_BITS = 28  # size of the bitmaps of frequent words and pairs: 32 MB each
+FILTER_BITS = 28  # size of the bitmaps of frequent words, pairs and triples: 32 MB each
+RANGE_BITS = 16  # places of a bitmap that are summed up together
+HELD = 1 << 21  # places that a task counts before it hands them on
+RUN_BYTES = 4 * T.SLICE_BYTES
 SALT = 64  # parts in which a group's best rows are first picked
 
 PIECE_END = np.zeros(256, bool)  # ends a piece of text; no phrase crosses it
@@ -108,13 +113,13 @@ def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Batches of the dictionary, several at a time, as words: group by row, the
     run, its tokens, each word's row, weight (0 outside the own words), and the
-    hashes by group of the word and of the pair that starts there."""
+    hash by group of the word."""
     def large() -> Iterator[pa.Table]:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
             size += batch.nbytes
-            if size > 16 * T.SLICE_BYTES:
+            if size > RUN_BYTES:
                 yield pa.Table.from_batches(held)
                 held, size = [], 0
         if held:
@@ -123,43 +128,95 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for table in large():
         groups, chunks = table.column("grp").combine_chunks(), table.column("chunk").combine_chunks().cast(pa.large_string())
         own, n = table.column("own").to_numpy(), table.column("n").to_numpy()
-        for at, run in T.slices(chunks, 16 * T.SLICE_BYTES):
+        for at, run in T.slices(chunks, RUN_BYTES):
             tokens = _tokens(run)
             _, hashes, bounds, *_ = tokens
             row = at + np.repeat(np.arange(len(run)), np.diff(bounds))
             place = np.arange(len(hashes)) - np.repeat(bounds[:-1], np.diff(bounds))
             weight = np.where(place < own[row], n[row], 0)
-            word = T.mix(hashes + _group_hashes(groups)[row])
-            yield groups, run, tokens, row, weight, word, T.mix(word * _BASE + np.append(hashes[1:], np.uint64(0)))
+            yield groups, run, tokens, row, weight, T.mix(hashes + _group_hashes(groups)[row])
+
+
+def _places(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Whether the first bits of each hash are set in a bitmap."""
-    place = (hashes >> np.uint64(59 - len(bitmap).bit_length())).astype(np.int64)
+    """Whether the places of the hashes are set in a bitmap."""
+    place = _places(hashes, len(bitmap).bit_length() + 5)
     return (bitmap[place >> 6] >> (place & 63)) & 1 == 1
 
 
-def _frequent(chunks: DataFrame, least: int, words: Broadcast | None = None) -> Broadcast:
-    """Bitmap of the hashes of all words that occur ``least`` times or, given
-    the bitmap of these, of all pairs of them that do."""
+def _phrases(word: np.ndarray, hashes: np.ndarray, following: np.ndarray, filters: list[Broadcast]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For phrases of one word, of two and so on: the hash of the one that starts
+    at each word, and whether it may be frequent by the filters of its parts and,
+    if there is one, its own."""
+    key, possible = word, np.ones(len(word), bool)
+    for size in range(1, WORDS + 1):
+        if size > 1:
+            key = T.mix(key * _BASE + np.append(hashes[size - 1:], np.zeros(min(size - 1, len(hashes)), np.uint64)))
+            possible = possible & np.append(possible[1:], False) & (following >= size - 1)
+        if size <= len(filters):
+            possible = possible & _holds(filters[size - 1].value, key)
+        yield key, possible
+
+
+def _packed(held: list[tuple[np.ndarray, np.ndarray]], least: int, low: int) -> pa.RecordBatch:
+    """Counted places as one row per range of 2^``low``: the places in it and their counts, as
+    bytes.  Counts end at ``least``, which is all that a filter asks for."""
+    places, _, sums = _sums(*map(np.concatenate, zip(*held)))
+    ranges = places >> low
+    first = np.flatnonzero(np.diff(ranges, prepend=-1))
+
+    def cut(values: np.ndarray) -> pa.Array:
+        ends = (np.append(first, len(values)) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+    return pa.RecordBatch.from_arrays([pa.array(ranges[first].astype(np.int32)), cut((places & ((1 << low) - 1)).astype(np.uint16)),
+                                       cut(np.minimum(sums, least).astype(np.min_scalar_type(least)))], ["range", "places", "counts"])
+
+
+def _frequent(chunks: DataFrame, least: int, filters: list[Broadcast]) -> Broadcast:
+    """Bitmap of the phrases that are one word longer than those of the last filter
+    and occur ``least`` times."""
+    bits, low = FILTER_BITS, min(RANGE_BITS, FILTER_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, (*_, following), _, weight, word, pair in _occurrences(batches):
-            own, keys = weight > 0, word
-            if words is not None:
-                common = _holds(words.value, word)
-                own, keys = own & (following > 0) & common & np.append(common[1:], False), pair
-            keys, _, sums = _sums(keys[own], weight[own])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(sums)], ["key", "n"])
-
-    place = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bits = (chunks.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-            .select(F.shiftright(place, 6).cast("int").alias("at"), (place % 64).cast("int").alias("bit"))
-            .groupBy("at").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")))
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    found = bits.toArrow()  # at most as many rows as the bitmap has numbers
-    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy()
-    return chunks.sparkSession.sparkContext.broadcast(bitmap)
+        held = []
+        for _, _, (_, hashes, _, _, following), _, weight, word in _occurrences(batches):
+            key, possible = next(islice(_phrases(word, hashes, following, filters), len(filters), None))
+            own = possible & (weight > 0)
+            places, _, sums = _sums(_places(key[own], bits), weight[own])
+            held.append((places, sums))
+            if sum(len(p) for p, _ in held) > HELD:
+                yield _packed(held, least, low)
+                held = []
+        if held:
+            yield _packed(held, least, low)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, sums = {}, None
+        for batch in batches:  # in the order of ranges
+            for at, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if at not in found:
+                    sums = np.zeros(1 << low, np.int64)
+                sums[np.frombuffer(places, np.uint16)] += np.frombuffer(counts, np.min_scalar_type(least))
+                found[at] = np.packbits(sums >= least, bitorder="little").tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int32()), pa.array(list(found.values()), pa.binary())], ["range", "bits"])
+
+    counted = chunks.mapInArrow(count, "range int, places binary, counts binary")
+    found = counted.repartition("range").sortWithinPartitions("range").mapInArrow(total, "range int, bits binary").toArrow()  # together one bitmap
+    bitmap = np.zeros((1 << (bits - low), 1 << (low - 6)), np.int64)
+    for at, bits in zip(found["range"].to_pylist(), found["bits"].to_pylist()):
+        bitmap[at] = np.frombuffer(bits, np.int64)
+    return chunks.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+
+def _stored(chunks: DataFrame) -> DataFrame:
+    """The dictionary as a compressed table beside the session's checkpoints."""
+    path = f"{checkpoint_dir(chunks.sparkSession)}/chunks-{uuid4()}"
+    chunks.write.option("compression", "zstd").parquet(path)
+    return chunks.sparkSession.read.parquet(path)
 
 
 def count_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -167,22 +224,17 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     group: grp, phrase (words joined by spaces), size (words) and n.  The
     phrase of no words counts all words of the group, however few."""
     ship_package(docs.sparkSession)
-    chunks = cut_lineage(dictionary(docs))
-    words = _frequent(chunks, least)
-    pairs = _frequent(chunks, least, words)
+    chunks = _stored(dictionary(docs))
+    filters = []
+    for _ in range(WORDS - 1):
+        filters.append(_frequent(chunks, least, list(filters)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups, run, (data, hashes, _, starts, following), row, weight, key, pair in _occurrences(batches):
+        for groups, run, (data, hashes, _, starts, following), row, weight, word in _occurrences(batches):
             whole, gaps = data.tobytes(), np.flatnonzero(np.append(~INSIDE[data], True))
             edges = T.as_bytes(run)[1]
-            frequent = _holds(pairs.value, pair)
-            possible = (weight > 0) & _holds(words.value, key)
-            for size in range(1, WORDS + 1):
-                if size > 1:
-                    step = size - 2  # the pair that the phrase's last word ends
-                    possible = possible & (following > step) & np.append(frequent[step:], np.zeros(min(step, len(frequent)), bool))
-                    key = T.mix(key * _BASE + np.append(hashes[size - 1:], np.zeros(min(size - 1, len(hashes)), np.uint64)))
-                at = np.flatnonzero(possible)
+            for size, (key, possible) in enumerate(_phrases(word, hashes, following, filters), 1):
+                at = np.flatnonzero(possible & (weight > 0))
                 _, one, sums = _sums(key[at], weight[at])
                 first = at[one]
                 last = first + size - 1
