@@ -5,9 +5,9 @@ returns a model that adds ``prob_side1`` (probability that side 1 wins).
 Fitting runs on Spark: MLlib estimators where MLlib has the algorithm, and
 compositions of MLlib stages and column expressions where it does not:
 
-* ``adaboost`` -- SAMME boosting (Zhu et al. 2009): each stage fits a
-  depth-1 MLlib tree on reweighted rows; the ensemble is stored as split
-  rules and scored as a column expression.
+* ``adaboost`` -- SAMME boosting (Zhu et al. 2009): inputs are binned once, and
+  each stage finds its depth-1 tree from one weighted histogram of the bins; the
+  ensemble is stored as split rules and scored as a column expression.
 * ``kernel`` -- *substitute* for an exact radial-basis SVM: random Fourier
   features (Rahimi and Recht 2007) computed in an Arrow-batched pandas UDF,
   a linear SVM, and Platt scaling of its margin (Platt 1999).
@@ -23,20 +23,25 @@ from __future__ import annotations
 
 import json
 import math
-import re
+from collections.abc import Iterator
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
+    GBTClassificationModel, GBTClassifier, LinearSVC, LogisticRegression,
     MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringledger.session import cut_lineage, ship_package
+
 SEED = 42
+STUMP_BINS = 32  # bins per input among which boosted stumps choose their thresholds
 
 FAMILIES = ["logistic", "random_forest", "unbagged_forest", "gradient_boosting",
             "regularized_boosting", "adaboost", "kernel", "mlp"]
@@ -116,14 +121,21 @@ class MLlibModel(Model):
         return out.withColumn("prob_side1", vector_to_array(F.col("probability"))[1]).drop(
             "_vec", "rawPrediction", "probability", "prediction")
 
+    def first_stages(self, params: dict) -> "MLlibModel":
+        """The boosted trees of the first ``params["stages"]`` stages as a model."""
+        fitted, n = self.model._java_obj, params["stages"]
+        jvm = SparkContext._active_spark_context._jvm
+        trees, weights = (part[:min(n, len(part))] for part in (fitted.trees(), fitted.treeWeights()))
+        part = jvm.org.apache.spark.ml.classification.GBTClassificationModel(f"{self.model.uid}-{n}", trees, weights, self.model.numFeatures, 2)
+        return MLlibModel(self.family, params, GBTClassificationModel(part).setFeaturesCol("_vec"))
+
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(f"{path}/mllib")
 
     @classmethod
     def load(cls, family: str, params: dict, path: str) -> "MLlibModel":
         from pyspark.ml.classification import (
-            GBTClassificationModel, LogisticRegressionModel,
-            MultilayerPerceptronClassificationModel, RandomForestClassificationModel,
+            LogisticRegressionModel, MultilayerPerceptronClassificationModel, RandomForestClassificationModel,
         )
         loader = {"logistic": LogisticRegressionModel, "random_forest": RandomForestClassificationModel,
                   "unbagged_forest": RandomForestClassificationModel,
@@ -176,49 +188,81 @@ class StumpEnsemble(Model):
         norm = sum(s[4] for s in self.stumps) or 1.0
         return df.withColumn("prob_side1", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0 / norm) * self._vote())))
 
+    def first_stages(self, params: dict) -> "StumpEnsemble":
+        return StumpEnsemble(params, self.stumps[:params["stages"]])
+
     def meta(self) -> dict:
         return {**super().meta(), "stumps": self.stumps}
 
 
-_SPLIT = re.compile(r"If \(feature (\d+) <= ([-0-9.eE]+)\)\s+Predict: ([-0-9.eE]+)\s+Else \(feature \d+ > [-0-9.eE]+\)\s+Predict: ([-0-9.eE]+)")
-_LEAF = re.compile(r"Predict: ([-0-9.eE]+)")
-
-
-def _stump_rule(tree) -> tuple[int, float, float, float]:
-    text = tree.toDebugString
-    m = _SPLIT.search(text)
-    if m:
-        return int(m.group(1)), float(m.group(2)), float(m.group(3)), float(m.group(4))
-    leaf = float(_LEAF.search(text).group(1))
-    return -1, 0.0, leaf, leaf
+def _binned(train: DataFrame) -> tuple[DataFrame, list[list[float]]]:
+    """The label and the bins of all inputs of each row, stored for many passes, and
+    the thresholds between the bins of each input."""
+    width = len(train.select("features").first()[0])
+    shares = [i / STUMP_BINS for i in range(1, STUMP_BINS)]
+    found = train.agg(*[F.percentile_approx(F.col("features")[j], shares, 10_000).alias(f"q{j}") for j in range(width)]).first()
+    limits = [sorted(set(q)) for q in found]
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), width)
+            bins = np.stack([np.searchsorted(limit, inputs[:, j]) for j, limit in enumerate(limits)], 1).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([batch["label"], pa.array([row.tobytes() for row in bins], pa.binary())], ["label", "bins"])
+
+    return cut_lineage(train.select("features", "label").mapInArrow(assign, "label double, bins binary")), limits
+
+
+def _class_weights(binned: DataFrame, width: int, rules: list[tuple[int, int, float, float, float]]) -> np.ndarray:
+    """Summed weights of the rows by input, bin and class.  A row weighs more with
+    every rule (input, last bin on the left, left, right, alpha) that misses its label."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, STUMP_BINS * 2))
+        for batch in batches:
+            bins = np.frombuffer(b"".join(batch["bins"].to_pylist()), np.uint8).reshape(len(batch), width)
+            label = batch["label"].to_numpy()
+            strength = np.zeros(len(batch))
+            for j, last, left, right, alpha in rules:
+                strength += alpha * (np.where(bins[:, j] <= last, left, right) != label)
+            weight = np.exp(strength)
+            for j in range(width):
+                sums[j] += np.bincount(bins[:, j] * 2 + (label == 1.0), weight, STUMP_BINS * 2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size, dtype=np.int32)), pa.array(sums.ravel())], ["cell", "weight"])
+
+    cells = binned.mapInArrow(add, "cell int, weight double").groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
+    total = np.zeros(width * STUMP_BINS * 2)
+    total[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
+    return total.reshape(width, STUMP_BINS, 2)
+
+
+def _best_stump(weights: np.ndarray) -> tuple[int, int, float, float, float]:
+    """The depth-1 tree of least Gini impurity: input, last bin on its left, both
+    leaves' classes and the share of weight that it misses.  Ties go to the first
+    input and bin; sums are rounded so that their order does not decide."""
+    left = weights.cumsum(1)
+    right = left[:, -1:] - left
+    mixed = lambda side: side.prod(2) / np.maximum(side.sum(2), 1e-300)
+    total = weights[0].sum()
+    j, last = np.unravel_index(np.round((mixed(left) + mixed(right)) / total, 12).argmin(), left.shape[:2])
+    sides = left[j, last], right[j, last]
+    missed = round(float(sum(side.min() for side in sides) / total), 12)
+    return int(j), int(last), *[float(side[1] > side[0]) for side in sides], missed
 
 
 def _fit_adaboost(p: dict, train: DataFrame) -> StumpEnsemble:
-    from ringledger.session import cut_lineage
-
-    data = cut_lineage(_vec(train).select("_vec", "features", "label")
-                       .withColumn("_w", F.lit(1.0)))
-    stumps = []
-    for m in range(p["stages"]):
-        tree = DecisionTreeClassifier(featuresCol="_vec", labelCol="label", maxDepth=1, weightCol="_w",
-                                      seed=SEED).fit(data)
-        j, thr, left, right = _stump_rule(tree)
-        pred = F.lit(left) if j < 0 else F.when(F.col("features")[j] <= thr, F.lit(left)).otherwise(F.lit(right))
-        miss = (pred != F.col("label")).cast("double")
-        agg = data.agg(F.sum(F.col("_w") * miss).alias("e"), F.sum("_w").alias("t")).first()
-        err = agg["e"] / agg["t"] if agg["t"] else 0.5
-        if err <= 0.0:
-            stumps.append((j, thr, left, right, 1.0))
+    ship_package(train.sparkSession)
+    binned, limits = _binned(train)
+    rules = []
+    while len(rules) < p["stages"]:
+        j, last, left, right, missed = _best_stump(_class_weights(binned, len(limits), rules))
+        if missed >= 0.5 and rules:  # no better than chance: boosting ends
             break
-        if err >= 0.5:
-            if not stumps:
-                stumps.append((j, thr, left, right, 1e-6))
+        sure = missed <= 0.0 or missed >= 0.5
+        alpha = (1.0 if missed <= 0.0 else 1e-6) if sure else p["rate"] * math.log((1.0 - missed) / missed)
+        rules.append((j, last, left, right, alpha))
+        if sure:
             break
-        alpha = p["rate"] * math.log((1.0 - err) / err)
-        stumps.append((j, thr, left, right, alpha))
-        data = data.withColumn("_w", F.col("_w") * F.exp(F.lit(alpha) * miss))
-        data = cut_lineage(data) if (m + 1) % 10 == 0 else data.cache()
-    return StumpEnsemble(p, stumps)
+    return StumpEnsemble(p, [(j, float(limits[j][last]) if last < len(limits[j]) else math.inf, left, right, alpha) for j, last, left, right, alpha in rules])
 
 
 class FourierKernelModel(Model):
@@ -261,8 +305,6 @@ class FourierKernelModel(Model):
 
 
 def _fit_kernel(p: dict, train: DataFrame, components: int = 256) -> FourierKernelModel:
-    from ringledger.session import ship_package
-
     ship_package(train.sparkSession)
     width = len(train.select("features").first()[0])
     if p["gamma"] == "scale":
@@ -320,6 +362,24 @@ def fit(family: str, params: dict, train: DataFrame, max_iter: int = 100) -> Mod
     return _fit_mllib(family, params, train, max_iter)
 
 
+def fit_grid(family: str, grid: list[dict], train: DataFrame) -> Iterator[Model]:
+    """The models of several settings, in their order.
+
+    Boosted models that differ in their number of stages only share one fit: the
+    shorter are the first stages of the longest.
+    """
+    fitted: dict[str, Model] = {}
+    for setting in grid:
+        if family not in ("adaboost", "gradient_boosting"):
+            yield fit(family, setting, train)
+            continue
+        kin = [other for other in grid if {**other, "stages": 0} == {**setting, "stages": 0}]
+        key = setting_json({**setting, "stages": 0})
+        if key not in fitted:
+            fitted[key] = fit(family, max(kin, key=lambda other: other["stages"]), train)
+        yield fitted[key].first_stages(setting)
+
+
 class EstimatorModel:
     """A fitted MLlib classifier of any kind, with the predictions that it makes itself."""
 

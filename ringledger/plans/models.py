@@ -138,18 +138,15 @@ def _folds(train: DataFrame, k: int) -> list[tuple[DataFrame, DataFrame]]:
     return out
 
 
-def search(train: DataFrame, fit: Callable, grid: list[dict], k: int) -> list[dict]:
+def search(train: DataFrame, fit_grid: Callable, grid: list[dict], k: int) -> list[dict]:
     """Mean fold accuracy of every setting; the best (earliest on ties) is chosen.
 
-    ``fit(setting, rows)`` returns a model whose ``score`` adds ``prediction``.
+    ``fit_grid(grid, rows)`` returns a model per setting, whose ``score`` adds ``prediction``.
     """
     folds = _folds(train, k)
+    accuracies = [[C.accuracy(model.score(test_rows)) for model in fit_grid(grid, fit_rows)] for fit_rows, test_rows in folds]
     rows = []
-    for setting in grid:
-        accs = []
-        for fit_rows, test_rows in folds:
-            model = fit(setting, fit_rows)
-            accs.append(C.accuracy(model.score(test_rows)))
+    for setting, *accs in zip(grid, *accuracies):
         mean = sum(accs) / len(accs)
         rows.append({"setting": C.setting_json(setting), "params": setting,
                      "mean_accuracy": float(f"{mean:.12f}"), "n_folds": len(folds)})
@@ -166,7 +163,7 @@ def grid_search_family(spark: SparkSession, root: str, family: str = "logistic",
     positions = _positions(prep, k_features)
     grid = C.QUICK_GRIDS.get(family, C.GRIDS[family][:1]) if quick else C.GRIDS[family]
     train = M.select_inputs(prep.split("train"), positions)
-    rows = search(train, partial(C.fit, family), grid, 2 if quick else 3)
+    rows = search(train, partial(C.fit_grid, family), grid, 2 if quick else 3)
     best = next(r for r in rows if r["chosen"])
     C.fit(family, best["params"], train)
     return spark.createDataFrame(
@@ -187,7 +184,7 @@ def search_classifier(train: DataFrame, make: Callable, grid: list[dict], k: int
     def fit(setting: dict, rows: DataFrame) -> C.EstimatorModel:
         return C.fit_estimator(make(setting), rows)
 
-    rows = search(train, fit, grid, k)
+    rows = search(train, lambda settings, rows: (fit(setting, rows) for setting in settings), grid, k)
     return rows, fit(next(r["params"] for r in rows if r["chosen"]), train)
 
 
@@ -259,7 +256,7 @@ def leaderboard(prep: T.Prepared, quick: bool = True) -> list[dict]:
             try:
                 grid = C.QUICK_GRIDS[family] if quick else C.GRIDS[family]
                 train = M.select_inputs(prep.split("train"), positions)
-                rows = search(train, partial(C.fit, family), grid, 2 if quick else 3)
+                rows = search(train, partial(C.fit_grid, family), grid, 2 if quick else 3)
                 best = next(r for r in rows if r["chosen"])
                 model = C.fit(family, best["params"], train)
                 val = C.accuracy(model.score(M.select_inputs(prep.split("val"), positions)))

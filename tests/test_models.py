@@ -67,3 +67,32 @@ def test_balance_swaps_are_an_involution(spark):
     orig = {r["bout_url"]: r for r in df.collect()}
     assert all(back[k]["fighter_1"] == orig[k]["fighter_1"] and back[k]["differentials"] == orig[k]["differentials"]
                for k in back)
+
+
+@pytest.mark.parametrize("family, grid", [
+    ("adaboost", [{"stages": n, "rate": rate} for n in (3, 7) for rate in (0.5, 1.0)]),
+    ("gradient_boosting", [{"stages": n, "depth": 2, "rate": 0.1} for n in (2, 5)]),
+])
+def test_shorter_boosted_models_are_part_of_the_longest(planted, monkeypatch, family, grid):
+    train, test = planted
+    probabilities = lambda model: [r["prob_side1"] for r in model.score(test).orderBy("i").collect()]
+    alone = [probabilities(C.fit(family, setting, train)) for setting in grid]
+    fit, fits = C.fit, []
+    monkeypatch.setattr(C, "fit", lambda *args: fits.append(args) or fit(*args))
+    models = list(C.fit_grid(family, grid, train))
+    assert [m.params for m in models] == grid
+    for model, expected in zip(models, alone):
+        assert probabilities(model) == pytest.approx(expected, abs=1e-9)
+    assert len(fits) == len(grid) // 2
+
+
+def test_boosted_stumps_find_the_best_split_and_reweight(spark):
+    # one input tells 9 of 10 rows apart, the other only the rest; the third never changes
+    rows = [([float(i), float(i % 10 == 3), 1.0], float((i >= 50) != (i % 10 == 3))) for i in range(100)]
+    train = spark.createDataFrame(rows, "features array<double>, label double")
+    model = C.fit("adaboost", {"stages": 2, "rate": 1.0}, train)
+    (j, threshold, left, right, alpha), second = model.stumps
+    assert (j, left, right) == (0, 0.0, 1.0) and 46 <= threshold <= 52
+    assert alpha == pytest.approx(2.2, abs=0.4) and second[:1] != (2,)
+    same = spark.createDataFrame([([1.0], 1.0)] * 3, "features array<double>, label double")
+    assert C.accuracy(C.fit("adaboost", {"stages": 5, "rate": 1.0}, same).score(same)) == 1.0
