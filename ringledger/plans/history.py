@@ -15,6 +15,9 @@ from ringledger.sources.tables import read_table, write_table
 
 _KEYS = ["seq", "bout_url", "side", "entity_id"]
 
+# What running records and totals need of the participant rows.
+_TALLIED = [*_KEYS, "row_key", "name", "event_date", "result", "finish_type", "exposure_seconds", "opp_sig_str_landed", *spec.MEASURES]
+
 
 def raw_bouts(spark: SparkSession, root: str) -> DataFrame:
     """Raw bout rows with their declared schema and a copy identity."""
@@ -108,10 +111,17 @@ def history_from_clean(clean: DataFrame) -> DataFrame:
     return H.career_history(long, H.infer_catchweights(long), with_weights=True)
 
 
+def tally(bouts: DataFrame) -> DataFrame:
+    """Records, streaks and totals going into each bout, from typed bouts alone: no
+    profile is joined, and only the columns that are tallied are stored."""
+    blank = {f"fighter{n}_{c}": F.lit(None) for n in (1, 2) for c in ("stance", "age", "height", "reach")}
+    return H.career_history(cut_lineage(H.unpivot_sides(bouts.withColumns(blank)).select(*_TALLIED)), with_weights=False)
+
+
 def _history(spark: SparkSession, root: str, weights: bool) -> DataFrame:
-    long = participants(spark, root)
     if not weights:
-        return H.career_history(long, with_weights=False)
+        return tally(typed_bouts_frame(spark, root))
+    long = participants(spark, root)
     inferred = H.infer_catchweights(long)
     return H.career_history(long, inferred, with_weights=True)
 
