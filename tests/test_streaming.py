@@ -92,3 +92,8 @@ def test_ordered_batches_read_no_old_bouts_and_replays_repeat_nothing(spark, tmp
     assert _written(SS.current_state(spark, f"{work}/state")) == once
     SS.apply_batch(batch(0, 20), 0, str(tmp_path / "whole"))
     assert _written(SS.current_state(spark, str(tmp_path / "whole/state"))) == once
+
+
+def test_arriving_bouts_become_participants_without_a_shuffle(spark):
+    rows = SS._participants(spark.createDataFrame([], SCHEMAS["raw_bouts"]), 1)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
