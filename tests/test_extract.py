@@ -98,3 +98,15 @@ def test_profiles_and_links(spark):
     links = [r["fighter_url"] for r in X.extract(pages, "extract_profile_links").where("page_id = 1")
              .orderBy("position").collect()]
     assert links == [f"{BASE}/fighter-details/a1", f"{BASE}/fighter-details/a1"]
+
+
+def test_rows_of_many_pages_are_passed_on_in_pieces():
+    import pyarrow as pa
+
+    from ringledger.operators import extract as X
+
+    page = "<a href='/fighter-details/a1'>A</a>" + " " * (X.PIECE_CHARS // 4)  # made up for this test
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(12)), "url": ["http://x/"] * 12, "html": [page] * 12})
+    pieces = list(X._runner("extract_profile_links")([batch]))
+    assert max(p.num_rows for p in pieces) <= 4
+    assert [i for p in pieces for i in p["page_id"].to_pylist()] == list(range(12))
