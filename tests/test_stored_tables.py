@@ -1,6 +1,7 @@
 """What multi-pass jobs store: compressed tables with the columns that are read again."""
 
 import os
+import time
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -28,3 +29,15 @@ def test_labelled_rows_hold_own_values_only_where_inputs_need_them(spark, data_r
     own = {"fighter1_is_debut", "fighter2_is_debut", "fighter1_features", "fighter2_features"}
     assert set(wide.columns) - set(narrow.columns) == own
     assert wide.select(narrow.columns).exceptAll(narrow).isEmpty() and wide.count() == narrow.count()
+
+
+def test_no_shuffle_files_stay_behind_a_stored_table(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before, setting = shuffled(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    kept = stored_table(spark.range(10_000).repartition(3, "id"))
+    until = time.monotonic() + 20  # files are removed in the background
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before and kept.count() == 10_000
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == setting
