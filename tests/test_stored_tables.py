@@ -23,6 +23,14 @@ def test_participants_are_read_back_by_column(spark, data_root):
     assert J.participants(spark, os.path.join(data_root, "sf0.001")).inputFiles()
 
 
+def test_participants_hold_only_what_is_asked_for(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    some = J.participants(spark, root, ["seq", "side", "entity_id", "weight_lbs", "minutes"])
+    assert set(some.columns) == {"seq", "side", "entity_id", "weight_lbs", "minutes"}
+    everything = J.participants(spark, root).select(some.columns)
+    assert some.exceptAll(everything).isEmpty() and everything.exceptAll(some).isEmpty()
+
+
 def test_labelled_rows_hold_own_values_only_where_inputs_need_them(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     narrow, wide = T.labelled_rows(spark, root), T.labelled_rows(spark, root, differential_only=False)
