@@ -11,27 +11,31 @@ before it, and that of the word within its class.
   trained by full gradient steps.  Every training word counts: the words are
   summed up once into counts of history and class, and each step runs over
   these counts on the executors.
-* Within a class a word has its smoothed share of the class's training words.
+* Within a class a word's probability follows from the previous word, whichever
+  the two are: it lies between the word's share of what came after that word in
+  training and its smoothed share of the class, nearer to the latter the more
+  different words came there (Witten-Bell).
 
-Word counts are exact.  The most frequent words are looked up in a table of
-fixed size, all others joined.
+Counts of words and of pairs are exact.  The most frequent are looked up in tables
+of fixed size, all others joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringledger.llm import text as T
-from ringledger.session import cut_lineage, ship_package
+from ringledger.session import cut_lineage, ship_package, stored_table
 
 SMOOTHING = 0.1  # added to every word's count
 FREQUENT = 1 << 17  # words whose counts every task holds; others are joined
+FREQUENT_PAIRS = 1 << 19  # pairs whose weights every task holds; others are joined
 CLASSED = 4095  # words with a class of their own kind
 ANCHORS = 64  # frequent words by whose nearness words are classed
 CLASSES = 64
@@ -85,6 +89,8 @@ class Model:
     classes: np.ndarray  # class by rank; rank 0: all other words
     share: np.ndarray  # log10 of each class's smoothed share of all words
     weights: np.ndarray  # feature by class
+    pairs: DataFrame | None  # key, n, weight: see _pair_weights
+    frequent_pairs: Table  # weights by key
 
 
 def _each(docs: DataFrame, handle, schema: str) -> DataFrame:
@@ -106,6 +112,18 @@ def _in_slices(run: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield tokens(part)
 
 
+def _most_frequent(table: DataFrame, room: int) -> pa.Table:
+    """Rows with the greatest ``n``: whole classes of frequency, as long as they fit."""
+    size = F.floor(F.log2("n") * 8)
+    least = 1 << 20
+    for row in sorted(table.groupBy(size.alias("size")).count().collect(), reverse=True):
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row["size"]
+    return table.filter(size >= least).toArrow()
+
+
 def count_words(docs: DataFrame) -> Counts:
     """Count all words of column ``text``."""
 
@@ -115,15 +133,7 @@ def count_words(docs: DataFrame) -> Counts:
 
     table = cut_lineage(_each(docs, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     total, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # the most frequent words: whole classes of frequency, as long as they fit
-    size = F.floor(F.log2("n") * 8)
-    least, room = 1 << 20, FREQUENT
-    for row in sorted(table.groupBy(size.alias("size")).count().collect(), reverse=True):
-        room -= row["count"]
-        if room < 0:
-            break
-        least = row["size"]
-    top = table.filter(size >= least).toArrow()
+    top = _most_frequent(table, FREQUENT)
     words, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.lexsort((words, -n))
     return Counts(table, total, distinct, (words[order], n[order]))
@@ -193,7 +203,7 @@ def fit(docs: DataFrame, counts: Counts) -> Model:
     classes = np.zeros(len(words) + 1, np.int64)
     if len(words):
         classes[1:] = 1 + _cluster(near.reshape(-1, 2 * ANCHORS)[1:], n, CLASSES - 1)
-    mass = np.bincount(classes[1:], n + SMOOTHING, CLASSES)
+    mass = np.bincount(classes[1:], n + SMOOTHING, CLASSES).astype(float)  # of no words, the counts are whole numbers
     mass[0] = counts.mass - mass.sum()
     share = np.log10(np.maximum(mass, 1e-300) / counts.mass)
 
@@ -208,7 +218,59 @@ def fit(docs: DataFrame, counts: Counts) -> Model:
     pairs = _each(docs, seen, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     histories = cut_lineage(pairs.groupBy(F.expr(f"cell div {CLASSES}").alias("history"))
                             .agg(F.collect_list(F.struct((F.col("cell") % CLASSES).alias("class"), "n")).alias("seen")))
-    return Model(ranks, classes, share, _train(histories, share))
+    pairs = _pair_weights(docs, counts, ranks, classes, mass)
+    top = _most_frequent(pairs, FREQUENT_PAIRS)
+    return Model(ranks, classes, share, _train(histories, share), pairs,
+                 Table(top["key"].to_numpy().view(np.uint64), top["weight"].to_numpy()))
+
+
+def _numbers(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Words as numbers: the rank of the most frequent, which takes less room, and the hash of others."""
+    return np.where(ranks > 0, ranks.astype(np.uint64), words)
+
+
+def _pair_keys(words: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each word and of its class (``own``), both with the word before it.
+    Words are given by :func:`_numbers` and follow an end, as every text does."""
+    before = np.concatenate([words[-1:], words[:-1]])  # every run of texts closes with an end
+    before = before << np.uint64(29) | before >> np.uint64(35)
+    return before ^ words, before ^ (own + FREQUENT + 1).astype(np.uint64)
+
+
+def _pair_weights(docs: DataFrame, counts: Counts, ranks: Table, classes: np.ndarray, mass: np.ndarray) -> DataFrame:
+    """What the previous word changes in a word's log10 probability within its class:
+    the sum of the weights of both :func:`_pair_keys`, where one without a row is 0.
+
+    After a word that n words of a class followed, d of them different, a word that
+    came k times has the probability (k + d * share) / (n + d).
+    """
+    words, n = counts.frequent
+    held = docs.sparkSession.sparkContext.broadcast((Table(words, np.arange(1, len(words) + 1)), np.concatenate([[0], n])))
+
+    def count(run: pa.Array) -> list[np.ndarray]:
+        frequent, times = held.value
+        found = []
+        for w, _ in _in_slices(run):
+            rank = frequent.find(w, 0)
+            own, number = classes[ranks.find(w, 0)], _numbers(w, rank)
+            keys, contexts = _pair_keys(number, own)
+            keys, at, n = np.unique(keys, return_index=True, return_counts=True)
+            found.append((keys, contexts[at], w[at], own[at], times[rank[at]], n))
+        keys, contexts, words, own, known, n = (np.concatenate(c) for c in zip(*found))
+        keys, at, which = np.unique(keys, return_index=True, return_inverse=True)
+        words = np.where(known[at] > 0, np.uint64(0), words[at])  # only others are looked up
+        return [keys.view(np.int64), contexts[at].view(np.int64), words.view(np.int64), own[at], known[at], np.bincount(which, n).astype(np.int64)]
+
+    # shuffled once, by context: a pair has only one
+    found = _each(docs, count, "key long, context long, word long, class long, times long, n long").repartition("context")
+    pairs = found.groupBy("context", "key").agg(*[F.first(c).alias(c) for c in ("word", "class", "times")], F.sum("n").alias("n"))
+    context = Window.partitionBy("context")
+    pairs = stored_table(pairs.withColumns({"after": F.sum("n").over(context), "different": F.count("*").over(context), "first": F.min("key").over(context) == F.col("key")}))
+    share = (F.col("times") + SMOOTHING) / F.get(F.array(*[F.lit(float(m)) for m in mass]), F.col("class"))
+    rare = pairs.filter("times = 0").drop("times").join(counts.table.withColumnRenamed("n", "times"), "word")
+    weighed = pairs.filter("times > 0").unionByName(rare).select("key", "n", F.log10(1 + F.col("n") / (F.col("different") * share)).cast("float").alias("weight"))
+    return stored_table(weighed.unionByName(pairs.filter("first").select(
+        F.col("context").alias("key"), F.col("after").alias("n"), (-F.log10(1 + F.col("after") / F.col("different"))).cast("float").alias("weight"))))
 
 
 def _train(histories: DataFrame, share: np.ndarray) -> np.ndarray:
@@ -253,7 +315,7 @@ def _train(histories: DataFrame, share: np.ndarray) -> np.ndarray:
     return weights
 
 
-_SCANNED = "n_tokens long, n_known long, base double, gain double, rare array<struct<word: long, times: int>>"
+_SCANNED = "n_tokens long, n_known long, base double, gain double, rare array<struct<word: long, times: int>>, pairs array<long>"
 
 
 def score(docs: DataFrame, counts: Counts, model: Model) -> DataFrame:
@@ -266,21 +328,28 @@ def score(docs: DataFrame, counts: Counts, model: Model) -> DataFrame:
     left out; an empty table gives no rows.
     """
     context = docs.sparkSession.sparkContext
-    held = context.broadcast((Table(*counts.frequent), model, counts.mass))
+    words, n = counts.frequent
+    held = context.broadcast((Table(words, np.arange(1, len(words) + 1)), np.concatenate([[0], n]), replace(model, pairs=None), counts.mass))
 
     @F.arrow_udf(_SCANNED)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        frequent, model, mass = held.value
+        frequent, times_of, model, mass = held.value
         for batch in batches:
             parts = []
             for _, run in T.slices(batch):
                 words, bounds = tokens(run)
-                n = frequent.find(words, 0)
+                rank = frequent.find(words, 0)
+                n = times_of[rank]
                 ranks = model.ranks.find(words, 0)
                 own = model.classes[ranks]
                 histories, which = np.unique(_history(ranks, model.classes), return_inverse=True)
                 gain = (_log_softmax(model.weights, _features(histories)) / np.log(10))[which, own] - model.share[own]
                 base = np.where(n > 0, np.log10((n + SMOOTHING) / mass), 0)
+                keys = np.stack(_pair_keys(_numbers(words, rank), own), 1).ravel()
+                weights = model.frequent_pairs.find(keys, np.nan)
+                joined = np.isnan(weights)
+                gain = gain + np.where(joined, 0, weights).reshape(-1, 2).sum(1)
+                pairs = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(joined)])[2 * bounds], pa.int32()), pa.array(keys[joined].view(np.int64)))
                 row = np.repeat(np.arange(len(run)), np.diff(bounds))
                 rare = np.flatnonzero(n == 0)
                 order = rare[np.lexsort((words[rare], row[rare]))]
@@ -292,19 +361,23 @@ def score(docs: DataFrame, counts: Counts, model: Model) -> DataFrame:
                 offsets = pa.array(np.searchsorted(row[order][at], np.arange(len(run) + 1)), pa.int32())
                 add = lambda x: np.add.reduceat(x, bounds[:-1])
                 parts.append(pa.StructArray.from_arrays(
-                    [pa.array(np.diff(bounds)), pa.array(add((n > 0).astype(np.int64))), pa.array(add(base)), pa.array(add(gain.astype(float))), pa.ListArray.from_arrays(offsets, entries)],
-                    ["n_tokens", "n_known", "base", "gain", "rare"]))
+                    [pa.array(np.diff(bounds)), pa.array(add((n > 0).astype(np.int64))), pa.array(add(base)), pa.array(add(gain.astype(float))), pa.ListArray.from_arrays(offsets, entries), pairs],
+                    ["n_tokens", "n_known", "base", "gain", "rare", "pairs"]))
             yield pa.concat_arrays(parts)
 
     ship_package(docs.sparkSession)
     own = [c for c in docs.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score")]
     scanned = cut_lineage(docs.select(F.struct(*own).alias("kept"), scan("text").alias("s")).select("kept", "s.*")).withColumn("_row", F.monotonically_increasing_id())
-    rare = scanned.select("_row", F.inline("rare")).join(counts.table, "word", "left")
-    per_row = rare.groupBy("_row").agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("known"),
-                                       F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / counts.mass)).alias("more"))
+    rare = scanned.select("_row", F.inline("rare")).join(counts.table, "word", "left").select(
+        "_row", F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("known"),
+        (F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / counts.mass)).alias("more"), F.lit(0.0).alias("order"))
+    pairs = scanned.select("_row", F.explode("pairs").alias("key")).join(model.pairs, "key").select(
+        "_row", F.lit(0).alias("known"), F.lit(0.0).alias("more"), F.col("weight").alias("order"))
+    per_row = rare.unionByName(pairs).groupBy("_row").agg(*[F.sum(c).alias(c) for c in ("known", "more", "order")])
     base = F.col("base") + F.coalesce("more", F.lit(0.0))
-    return (scanned.drop("rare").join(per_row, "_row", "left")
-            .select("kept.*", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), base.alias("base_score"), (base + F.col("gain")).alias("score")))
+    return (scanned.drop("rare", "pairs").join(per_row, "_row", "left")
+            .select("kept.*", "n_tokens", (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"), base.alias("base_score"),
+                    (base + F.col("gain") + F.coalesce("order", F.lit(0.0))).alias("score")))
 
 
 def score_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -46,3 +46,41 @@ def test_a_text_scores_the_same_after_any_other(spark):
     model = lm.fit(docs, counts)
     scores = {r["score"] for first in texts[:8] for r in lm.score(documents(spark, [first, "b a d"]).coalesce(1), counts, model).filter("doc_id = 1").collect()}
     assert max(scores) - min(scores) < 1e-6
+
+
+def test_word_order_counts_for_words_of_any_frequency(spark, monkeypatch):
+    monkeypatch.setattr(lm, "CLASSED", 2)  # so that all but two words share one class
+    rng = random.Random(13)
+    texts = [" ".join(f"a{i} b{i}" for i in rng.choices(range(50), k=40)) for _ in range(100)]
+    docs = documents(spark, texts)
+    counts = lm.count_words(docs)
+    asked = documents(spark, ["a1 b1 a2 b2 a3 b3", "a1 b2 a2 b3 a3 b1", "a1 b1 never a2"])
+    scores = []
+    for room in (1 << 19, 3):  # all pairs in the table, and most by the join
+        monkeypatch.setattr(lm, "FREQUENT_PAIRS", room)
+        rows = {r["doc_id"]: r for r in lm.score(asked, counts, lm.fit(docs, counts)).collect()}
+        assert math.isclose(rows[0]["base_score"], rows[1]["base_score"]) and rows[0]["score"] > rows[1]["score"] + 3
+        scores.append([rows[i]["score"] for i in range(3)])
+    assert all(math.isclose(a, b, rel_tol=1e-6) for a, b in zip(*scores))
+
+
+def test_scores_within_one_class_equal_plain_pair_counts(spark, monkeypatch):
+    monkeypatch.setattr(lm, "CLASSED", 0)  # one class: only pairs of words tell
+    monkeypatch.setattr(lm, "FREQUENT_PAIRS", 5)
+    texts = ["a b c a b d", "b c e a a f", "", "c a b g"]
+    docs = documents(spark, texts)
+    counts = lm.count_words(docs)
+    n = Counter(w for t in texts for w in own_words(t))
+    pairs = Counter(p for t in texts for p in zip([None, *own_words(t)], own_words(t)))
+    mass = sum(n.values()) + 0.1 * (len(n) + 1)
+
+    def chance(before, word):
+        after = [k for (b, _), k in pairs.items() if b == before]
+        share = (n[word] + 0.1) / mass
+        return (pairs[before, word] + len(after) * share) / (sum(after) + len(after)) if after else share
+
+    asked = [*texts, "a g b never c"]
+    rows = lm.score(documents(spark, asked), counts, lm.fit(docs, counts)).collect()
+    for r in rows:
+        own = own_words(asked[r["doc_id"]])
+        assert math.isclose(r["score"], sum(math.log10(chance(b, w)) for b, w in zip([None, *own], own)), rel_tol=1e-4)
